@@ -1,0 +1,19 @@
+"""Join helpers that only broadcast a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast after a check. Above it the join is
+# left to a shuffle join, where adaptive execution splits skewed keys.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only if it holds at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check is cheap for large sides.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
