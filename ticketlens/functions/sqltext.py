@@ -13,4 +13,8 @@ def with_ctes(body: str, ctes: list[tuple[str, str]]) -> str:
     for name, sql in ctes:
         seen.setdefault(name, sql)
     parts = [f"{name} AS (\n{sql.strip()}\n)" for name, sql in seen.items()]
-    return "WITH " + ",\n".join(parts) + "\n" + body.strip()
+    body = body.strip()
+    if body[:4].upper() == "WITH":
+        # The body's own CTEs continue the list.
+        return "WITH " + ",\n".join(parts) + ",\n" + body[4:].lstrip()
+    return "WITH " + ",\n".join(parts) + "\n" + body

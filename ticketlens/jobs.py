@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.operators import reports
-from ticketlens.plans.models import Models
+from ticketlens.operators import agents, analysis, profiling, quality, reports
+from ticketlens.plans.models import MODEL_NAMES, Models
+from ticketlens.sources.raw import raw_agents, raw_tickets, sla_targets
 
 
 def _models(spark: SparkSession, folder: str) -> Models:
@@ -132,3 +133,195 @@ def kpi_filtered_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 def slowest_categories(spark: SparkSession, folder: str) -> DataFrame:
     return reports.slowest_categories(_models(spark, folder).mart_resolution_time)
+
+
+# ------------------------------------------------------------------ checks
+def check_ticket_id_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_ticket_id_not_null(_models(spark, folder).stg_tickets)
+
+
+def check_ticket_id_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_ticket_id_unique(_models(spark, folder).stg_tickets)
+
+
+def check_ticket_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_ticket_accepted_values(_models(spark, folder).current_tickets)
+
+
+def check_ticket_agent_relationship(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return quality.check_ticket_agent_relationship(m.current_tickets, m.current_agents)
+
+
+def check_resolution_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_resolution_non_negative(_models(spark, folder).current_tickets)
+
+
+def check_ticket_date_not_in_future(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_ticket_date_not_in_future(_models(spark, folder).current_tickets)
+
+
+def check_sla_counts_within_total(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_sla_counts_within_total(_models(spark, folder).mart_sla_compliance)
+
+
+def check_level_label_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_level_label_pairs(_models(spark, folder).current_tickets)
+
+
+def check_agent_email_format(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_agent_email_format(_models(spark, folder).current_agents)
+
+
+def check_agent_date_of_birth(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_agent_date_of_birth(_models(spark, folder).current_agents)
+
+
+def check_sla_grain_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_sla_grain_unique(_models(spark, folder).mart_sla_compliance)
+
+
+def check_dim_sort_key_unique(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return quality.check_dim_sort_key_unique(m.dim_severity, m.dim_priority)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared check over the models, one report row per check."""
+    m = _models(spark, folder).materialize_current()
+    models = {name: m.model(name) for name in MODEL_NAMES}
+    return quality.run_checks(models, quality.declared_checks())
+
+
+# --------------------------------------------------------------- profiling
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.source_freshness({"tickets": raw_tickets(spark, folder), "agents": raw_agents(spark, folder)})
+
+
+def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.source_row_counts(
+        {"tickets": (raw_tickets(spark, folder), "id_ticket"), "agents": (raw_agents(spark, folder), "agent_id")}
+    )
+
+
+def sync_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.sync_batch_summary(raw_tickets(spark, folder))
+
+
+def duplicate_sync_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.duplicate_sync_rows(raw_tickets(spark, folder))
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return profiling.late_arrival_profile(m.stg_tickets, m.current_tickets)
+
+
+def reopened_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return profiling.reopened_tickets(m.stg_tickets, m.current_tickets)
+
+
+# ------------------------------------------------------------------ agents
+def agent_sla_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return agents.agent_sla_leaderboard(m.current_tickets, m.current_agents)
+
+
+def agent_csat_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return agents.agent_csat_leaderboard(m.current_tickets, m.current_agents)
+
+
+def agent_rolling_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    return agents.agent_rolling_throughput(_models(spark, folder).mart_agent_throughput)
+
+
+def agent_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return agents.agent_activity_span(m.current_tickets, m.current_agents)
+
+
+def agents_without_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return agents.agents_without_tickets(m.current_tickets, m.current_agents)
+
+
+def top_requesters(spark: SparkSession, folder: str) -> DataFrame:
+    return agents.top_requesters(_models(spark, folder).current_tickets)
+
+
+# ---------------------------------------------------------------- analysis
+def monthly_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.monthly_kpi_summary(_models(spark, folder).current_tickets)
+
+
+def csat_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.csat_monthly_trend(_models(spark, folder).current_tickets)
+
+
+def resolution_time_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.resolution_time_by_month(_models(spark, folder).current_tickets)
+
+
+def csat_by_resolution_days(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.csat_by_resolution_days(_models(spark, folder).current_tickets)
+
+
+def csat_speed_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.csat_speed_correlation(_models(spark, folder).current_tickets)
+
+
+def unassigned_unclassified_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.unassigned_unclassified_profile(_models(spark, folder).current_tickets)
+
+
+def ticket_intake_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.ticket_intake_weekly(_models(spark, folder).current_tickets)
+
+
+def open_ticket_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.open_ticket_aging(_models(spark, folder).current_tickets)
+
+
+def sla_breach_list(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.sla_breach_list(_models(spark, folder).current_tickets)
+
+
+def backlog_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return analysis.backlog_weekly(m.current_tickets, m.int_date_spine)
+
+
+def sla_compliance_by_severity_target(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.sla_compliance_by_severity_target(
+        _models(spark, folder).current_tickets, sla_targets(spark, folder)
+    )
+
+
+def approx_resolution_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.approx_resolution_percentiles(_models(spark, folder).current_tickets)
+
+
+def approx_distinct_requesters(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.approx_distinct_requesters(_models(spark, folder).current_tickets)
+
+
+def ticket_facts(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return analysis.ticket_facts(m.current_tickets, m.current_agents)
+
+
+def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return analysis.mart_reconciliation(
+        m.current_tickets,
+        m.current_agents,
+        m.int_date_spine,
+        m.mart_ticket_mix,
+        m.mart_agent_throughput,
+        m.mart_resolution_time,
+        m.mart_sla_compliance,
+        m.mart_csat_by_category,
+        m.mart_first_week_resolution_rate,
+    )
