@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.operators import agents, analysis, profiling, quality, reports
+from ticketlens.operators import agents, analysis, current, preview, profiling, quality, reports, staging
+from ticketlens.plans import refresh
 from ticketlens.plans.models import MODEL_NAMES, Models
-from ticketlens.sources.raw import raw_agents, raw_tickets, sla_targets
+from ticketlens.session import new_work_dir
+from ticketlens.sources import catalog, sheet_export
+from ticketlens.sources.raw import raw_agents, raw_tickets, sheet_export_lines, sla_targets
 
 
 def _models(spark: SparkSession, folder: str) -> Models:
@@ -325,3 +328,43 @@ def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         m.mart_csat_by_category,
         m.mart_first_week_resolution_rate,
     )
+
+
+# ---------------------------------------------------- publishing and refresh
+def _layout(spark: SparkSession, purpose: str) -> "refresh.Layout":
+    base = new_work_dir(spark, purpose)
+    suffix = base.rsplit("-", 1)[-1]
+    return refresh.Layout(base, stage_db=f"helpdesk_stage_{suffix}", marts_db=f"helpdesk_marts_{suffix}")
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild and publish all models into a fresh location; returns (model, row_count)."""
+    return refresh.full_refresh(raw_tickets(spark, folder), raw_agents(spark, folder), _layout(spark, "full-refresh"))
+
+
+def table_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all models, then list the stored description of every table and column."""
+    layout = _layout(spark, "table-docs")
+    refresh.publish_models(Models.from_folder(spark, folder), layout)
+    return catalog.list_docs(spark, [layout.stage_db, layout.marts_db])
+
+
+def mart_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Five rows of each mart by grain and both dimensions in full."""
+    m = _models(spark, folder).materialize_current()
+    return preview.preview({name: m.model(name) for name in MODEL_NAMES})
+
+
+# ----------------------------------------------------- spreadsheet exports
+def ingest_sheet_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines landed as raw-ticket text rows (malformed lines are quarantined)."""
+    landed, _ = sheet_export.parse_exports(sheet_export_lines(spark, folder))
+    return landed
+
+
+def merge_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Current tickets after upserting the landed spreadsheet exports, newest version winning."""
+    landed, _ = sheet_export.parse_exports(sheet_export_lines(spark, folder))
+    typed, _ = sheet_export.typed_exports(landed)
+    staged_exports = staging.stage_tickets(typed, extra=("export_file", "line_no"))
+    return current.current_with_exports(_models(spark, folder).stg_tickets, staged_exports)

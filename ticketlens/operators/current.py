@@ -66,3 +66,82 @@ FROM (
 )
 WHERE rn = 1
 """
+
+
+def current_with_exports(stg_tickets: DataFrame, staged_exports: DataFrame) -> DataFrame:
+    """Current tickets over synced rows and staged spreadsheet export rows together.
+
+    The newest stamp wins; on equal stamps an export row beats a synced row, a
+    later export file beats an earlier one, and a larger line number wins within
+    a file. ``version_count`` counts distinct (stamp, file, line) versions;
+    synced rows sharing a stamp are copies and count once.
+    """
+    synced = stg_tickets.select(
+        *STAGED_TICKET_COLUMNS, F.lit(0).alias("_src"), F.lit("").alias("_file"), F.lit(0).alias("_line")
+    )
+    exported = staged_exports.select(
+        *STAGED_TICKET_COLUMNS, F.lit(1).alias("_src"), F.col("export_file").alias("_file"), F.col("line_no").alias("_line")
+    )
+    rows = synced.unionByName(exported).filter(F.col("ticket_id").isNotNull())
+    rest = [c for c in STAGED_TICKET_COLUMNS if c not in ("ticket_id", "source_load_timestamp")]
+    grouped = rows.groupBy("ticket_id").agg(
+        F.max(F.struct("source_load_timestamp", "_src", "_file", "_line", *rest)).alias("_latest"),
+        F.count_distinct("source_load_timestamp", "_src", "_file", "_line").alias("version_count"),
+    )
+    out = grouped.select(
+        "ticket_id", *[F.col(f"_latest.{c}").alias(c) for c in STAGED_TICKET_COLUMNS if c != "ticket_id"], "version_count"
+    )
+    return out.withColumn("is_resolved", F.col("resolution_days").isNotNull()).select(*CURRENT_TICKET_COLUMNS)
+
+
+def merge_sheet_exports_sql() -> str:
+    """Reference SQL (DuckDB): current tickets over synced rows and landed exports."""
+    from ticketlens.operators.staging import TICKET_REASONS_SQL, TICKET_TYPED_SQL_TEMPLATE
+    from ticketlens.sources.sheet_export import INGEST_SHEET_EXPORT_SQL
+
+    num = r"' *([+-]?[0-9]+)(\.0+)? *'"
+
+    def as_number(c: str) -> str:
+        return f"CAST(regexp_extract({c}, '^ *([+-]?[0-9]+)', 1) AS BIGINT) AS {c}"
+
+    numeric = ["agent_id", "employee_id", "satisfaction_rate", "resolution_time_days_"]
+    ok = " AND ".join(f"({c} IS NULL OR regexp_full_match({c}, {num}))" for c in numeric)
+    typed_exports = f"""
+SELECT export_file, line_no, id_ticket, {as_number('agent_id')}, {as_number('employee_id')}, date, issue_type,
+       request_category, priority, severity, {as_number('satisfaction_rate')},
+       {as_number('resolution_time_days_')}, _fivetran_synced
+FROM landed_exports WHERE {ok}
+"""
+    export_typed = TICKET_TYPED_SQL_TEMPLATE.replace("{extra}", "export_file, line_no,").replace("{source}", "typed_exports")
+    export_reasons = TICKET_REASONS_SQL.replace("FROM ticket_typed", "FROM export_typed")
+    body = """
+WITH landed_exports AS (""" + INGEST_SHEET_EXPORT_SQL + """),
+typed_exports AS (""" + typed_exports + """),
+export_typed AS (""" + export_typed + """),
+export_reasons AS (""" + export_reasons + """),
+versions AS (
+  SELECT ticket_id, agent_id, employee_id, ticket_date, issue_type, request_category, priority_level,
+         priority_label, severity_level, severity_label, satisfaction_rate, resolution_days, source_load_timestamp,
+         0 AS src, '' AS file, 0 AS line
+  FROM stg_tickets WHERE ticket_id IS NOT NULL
+  UNION ALL
+  SELECT ticket_id, agent_id, employee_id, ticket_date, issue_type, request_category, priority_level,
+         priority_label, severity_level, severity_label, satisfaction_rate, resolution_days, source_load_timestamp,
+         1, export_file, line_no
+  FROM export_reasons WHERE len(reasons) = 0 AND ticket_id IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticket_id
+                               ORDER BY source_load_timestamp DESC, src DESC, file DESC, line DESC) AS rn
+  FROM versions
+),
+counts AS (
+  SELECT ticket_id, count(*) AS version_count
+  FROM (SELECT DISTINCT ticket_id, source_load_timestamp, src, file, line FROM versions) GROUP BY ticket_id
+)
+SELECT r.ticket_id, r.agent_id, r.employee_id, r.ticket_date, r.issue_type, r.request_category,
+       r.priority_level, r.priority_label, r.severity_level, r.severity_label, r.satisfaction_rate,
+       r.resolution_days, r.source_load_timestamp, r.resolution_days IS NOT NULL AS is_resolved, c.version_count
+FROM ranked r JOIN counts c USING (ticket_id) WHERE r.rn = 1
+"""
+    return body

@@ -58,10 +58,11 @@ def ticket_reject_reasons(raw: DataFrame) -> Column:
     )
 
 
-def _typed_tickets(raw: DataFrame) -> DataFrame:
-    """Staged columns plus the reject reasons of each raw row."""
+def _typed_tickets(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Staged columns plus the reject reasons of each raw row (and ``extra`` raw columns)."""
     p, s = raw["priority"], raw["severity"]
     return raw.select(
+        *[raw[c] for c in extra],
         raw["id_ticket"].alias("ticket_id"),
         raw["agent_id"],
         raw["employee_id"],
@@ -83,20 +84,22 @@ def _typed_tickets(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_tickets(raw: DataFrame) -> DataFrame:
+def stage_tickets(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Type every accepted raw ticket row into the staged ticket schema.
 
     Dates parse as month/day/year (other text is NULL and the row kept);
     priority and severity split into an int level and a trimmed label.
+    ``extra`` raw columns (for example an export file name) are carried along.
     """
-    typed = _typed_tickets(raw)
-    return typed.filter(F.size("_reasons") == 0).select(*STAGED_TICKET_COLUMNS)
+    typed = _typed_tickets(raw, extra)
+    return typed.filter(F.size("_reasons") == 0).select(*STAGED_TICKET_COLUMNS, *extra)
 
 
-def ticket_rejects(raw: DataFrame) -> DataFrame:
+def ticket_rejects(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Raw ticket rows refused by staging, with the reasons."""
-    typed = _typed_tickets(raw)
+    typed = _typed_tickets(raw, extra)
     return typed.filter(F.size("_reasons") > 0).select(
+        *extra,
         F.lit("tickets").alias("source"),
         F.col("ticket_id").alias("record_id"),
         "source_load_timestamp",
@@ -168,8 +171,8 @@ def staging_rejects(raw_tickets: DataFrame, raw_agents: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the raw tables: typed ticket rows with reasons.
-TICKET_TYPED_SQL = r"""
-SELECT
+TICKET_TYPED_SQL_TEMPLATE = r"""
+SELECT {extra}
   id_ticket AS ticket_id,
   agent_id,
   employee_id,
@@ -190,9 +193,11 @@ SELECT
   severity AS _severity,
   satisfaction_rate AS _score,
   resolution_time_days_ AS _days
-FROM tickets
+FROM {source}
 """
 
+TICKET_TYPED_SQL = TICKET_TYPED_SQL_TEMPLATE.replace("{extra}", "").replace("{source}", "tickets")
+
 TICKET_REASONS_SQL = r"""
 SELECT *,
   list_sort(list_distinct(list_filter([

@@ -84,6 +84,14 @@ class Models:
             self.__dict__.pop(name, None)
         return self
 
+    def use_current(self, tickets: DataFrame, agents: DataFrame) -> "Models":
+        """Build every later model from the given (for example published) current tables."""
+        self._current_tickets = tickets
+        self._current_agents = agents
+        for name in [n for n in MODEL_NAMES if n not in ("stg_tickets", "stg_agents", "staging_rejects")]:
+            self.__dict__.pop(name, None)
+        return self
+
     @cached_property
     def int_date_spine(self) -> DataFrame:
         return dims.week_spine(self.current_tickets)
