@@ -26,7 +26,7 @@ def parse_month_day_year(text: Column) -> Column:
 
 def level_text(text: Column) -> Column:
     """The text before the first ``' - '``, or the whole text without one."""
-    return F.split_part(text, F.lit(LEVEL_LABEL_SEPARATOR), F.lit(1))
+    return F.substring_index(text, LEVEL_LABEL_SEPARATOR, 1)
 
 
 def level_value(text: Column) -> Column:
@@ -35,14 +35,17 @@ def level_value(text: Column) -> Column:
 
 
 def label_value(text: Column) -> Column:
-    """The label after the first ``' - '`` (up to any next one), spaces trimmed."""
-    return F.trim(F.split_part(text, F.lit(LEVEL_LABEL_SEPARATOR), F.lit(2)))
+    """The label after the first ``' - '`` (up to any next one), spaces trimmed; '' without one."""
+    second = F.substring_index(F.substring_index(text, LEVEL_LABEL_SEPARATOR, 2), LEVEL_LABEL_SEPARATOR, -1)
+    return F.trim(F.when(F.instr(text, LEVEL_LABEL_SEPARATOR) > 0, second).when(text.isNotNull(), F.lit("")))
 
 
-def level_is_valid(text: Column, low: int = -9, high: int = 9) -> Column:
-    """True when the level part is an integer within ``[low, high]``."""
-    level = level_value(text)
-    return level.isNotNull() & level.between(low, high)
+def level_is_valid(text: Column, bound: int = 9) -> Column:
+    """True when the level part is an integer within ``[-bound, bound]``.
+
+    Written so the level is parsed once per row (no separate NULL test).
+    """
+    return F.coalesce(F.abs(level_value(text)) <= bound, F.lit(False))
 
 
 def capitalize_words(text: Column) -> Column:

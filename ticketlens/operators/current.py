@@ -1,30 +1,37 @@
 """Current state: merge synced versions into one row per ticket and per agent.
 
 The newest row by load stamp wins; arrival order never matters. Rows sharing a
-key and a stamp are copies, so a max over a struct led by the stamp picks the
-winner deterministically. The aggregation is partial (map-side) so a ticket or
-agent with many versions is combined before the shuffle.
+key and a stamp are copies, so exact repeats are first removed with a hash
+``distinct`` that combines copies map-side (a row landed a million times costs
+one row in the shuffle). The distinct versions are then shuffled once by key
+and ranked by stamp with a window; a key's window holds at most one row per
+distinct load stamp, which the sync schedule bounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.schemas import CURRENT_TICKET_COLUMNS, STAGED_AGENT_COLUMNS, STAGED_TICKET_COLUMNS
 
 
 def latest_by_key(staged: DataFrame, key: str, columns: list[str], count_versions: bool) -> DataFrame:
-    """One row per non-NULL ``key``: the row with the greatest load stamp."""
-    rest = [c for c in columns if c not in (key, "source_load_timestamp")]
-    aggs = [F.max(F.struct("source_load_timestamp", *rest)).alias("_latest")]
-    if count_versions:
-        aggs.append(F.count_distinct("source_load_timestamp").alias("version_count"))
-    grouped = staged.filter(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
-    out = [F.col(key)] + [F.col(f"_latest.{c}").alias(c) for c in columns if c != key]
+    """One row per non-NULL ``key``: the row with the greatest load stamp.
+
+    With ``count_versions`` a ``version_count`` column holds the number of
+    distinct load stamps of the key.
+    """
+    versions = staged.select(*columns).filter(F.col(key).isNotNull()).distinct()
+    newest_first = Window.partitionBy(key).orderBy(F.desc("source_load_timestamp"))
+    ranked = versions.withColumn("_rn", F.row_number().over(newest_first))
+    out = list(columns)
     if count_versions:
-        out.append(F.col("version_count"))
-    return grouped.select(*out)
+        ranked = ranked.withColumn("_stamp_rank", F.dense_rank().over(newest_first)).withColumn(
+            "version_count", F.max("_stamp_rank").over(Window.partitionBy(key)).cast("long")
+        )
+        out.append("version_count")
+    return ranked.filter(F.col("_rn") == 1).select(*out)
 
 
 def current_tickets(stg_tickets: DataFrame) -> DataFrame:

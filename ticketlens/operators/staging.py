@@ -34,19 +34,30 @@ REJECT_COLUMNS = ["source", "record_id", "source_load_timestamp", "reasons"]
 
 
 def _reasons(*checks: tuple[str, Column]) -> Column:
-    """Sorted distinct names of the checks whose condition is true (NULL is not)."""
-    flagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
-    return F.array_sort(F.array_distinct(F.array_compact(flagged)))
+    """Sorted distinct names of the checks whose condition is true (NULL is not).
+
+    Checks are given in name order, so the array is already sorted.
+    """
+    ordered = sorted(checks, key=lambda c: c[0])
+    flagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in ordered])
+    return F.array_compact(flagged)
+
+
+def _refused(*checks: tuple[str, Column]) -> Column:
+    """True when any check's condition is true; cheap and fully code-generated."""
+    out = F.lit(False)
+    for _, cond in checks:
+        out = out | F.coalesce(cond, F.lit(False))
+    return out
 
 
 def _outside(c: Column, bounds: tuple[int, int]) -> Column:
     return (c < bounds[0]) | (c > bounds[1])
 
 
-def ticket_reject_reasons(raw: DataFrame) -> Column:
-    """Reasons why a raw ticket row cannot be typed into the staged schema."""
+def _ticket_checks(raw: DataFrame) -> list[tuple[str, Column]]:
     p, s = raw["priority"], raw["severity"]
-    return _reasons(
+    return [
         ("id_too_long", F.length(raw["id_ticket"]) > TICKET_ID_MAX),
         ("bad_level", (p.isNotNull() & ~level_is_valid(p)) | (s.isNotNull() & ~level_is_valid(s))),
         ("label_too_long", (F.length(label_value(p)) > LABEL_MAX) | (F.length(label_value(s)) > LABEL_MAX)),
@@ -55,7 +66,17 @@ def ticket_reject_reasons(raw: DataFrame) -> Column:
             "number_out_of_range",
             _outside(raw["satisfaction_rate"], SCORE_RANGE) | _outside(raw["resolution_time_days_"], DAYS_RANGE),
         ),
-    )
+    ]
+
+
+def ticket_reject_reasons(raw: DataFrame) -> Column:
+    """Reasons why a raw ticket row cannot be typed into the staged schema."""
+    return _reasons(*_ticket_checks(raw))
+
+
+def ticket_refused(raw: DataFrame) -> Column:
+    """True when a raw ticket row cannot be typed into the staged schema."""
+    return _refused(*_ticket_checks(raw))
 
 
 def _typed_tickets(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -80,7 +101,8 @@ def _typed_tickets(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
             "resolution_days"
         ),
         raw["_fivetran_synced"].alias("source_load_timestamp"),
-        ticket_reject_reasons(raw).alias("_reasons"),
+        ticket_refused(raw).alias("_refused"),
+        F.when(ticket_refused(raw), ticket_reject_reasons(raw)).alias("_reasons"),
     )
 
 
@@ -92,13 +114,13 @@ def stage_tickets(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     ``extra`` raw columns (for example an export file name) are carried along.
     """
     typed = _typed_tickets(raw, extra)
-    return typed.filter(F.size("_reasons") == 0).select(*STAGED_TICKET_COLUMNS, *extra)
+    return typed.filter(~F.col("_refused")).select(*STAGED_TICKET_COLUMNS, *extra)
 
 
 def ticket_rejects(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Raw ticket rows refused by staging, with the reasons."""
     typed = _typed_tickets(raw, extra)
-    return typed.filter(F.size("_reasons") > 0).select(
+    return typed.filter(F.col("_refused")).select(
         *extra,
         F.lit("tickets").alias("source"),
         F.col("ticket_id").alias("record_id"),
@@ -120,7 +142,7 @@ def _typed_agents(raw: DataFrame) -> DataFrame:
         raw["day_of_birth"],
         raw["_fivetran_synced"].alias("source_load_timestamp"),
     )
-    reasons = _reasons(
+    checks = [
         (
             "name_too_long",
             (F.length("first_name") > NAME_MAX)
@@ -134,13 +156,14 @@ def _typed_agents(raw: DataFrame) -> DataFrame:
             | _outside(F.col("month_of_birth"), MONTH_DAY_RANGE)
             | _outside(F.col("day_of_birth"), MONTH_DAY_RANGE),
         ),
-    )
-    return typed.withColumn("_reasons", reasons)
+    ]
+    refused = _refused(*checks)
+    return typed.withColumn("_refused", refused).withColumn("_reasons", F.when(refused, _reasons(*checks)))
 
 
 def stage_agents(raw: DataFrame) -> DataFrame:
     """Type every accepted raw agent row; names come from the email address."""
-    typed = _typed_agents(raw).filter(F.size("_reasons") == 0)
+    typed = _typed_agents(raw).filter(~F.col("_refused"))
     return typed.select(
         "agent_id",
         "first_name",
@@ -157,7 +180,7 @@ def stage_agents(raw: DataFrame) -> DataFrame:
 def agent_rejects(raw: DataFrame) -> DataFrame:
     """Raw agent rows refused by staging, with the reasons."""
     typed = _typed_agents(raw)
-    return typed.filter(F.size("_reasons") > 0).select(
+    return typed.filter(F.col("_refused")).select(
         F.lit("agents").alias("source"),
         F.col("agent_id").cast("string").alias("record_id"),
         "source_load_timestamp",
