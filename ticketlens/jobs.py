@@ -7,11 +7,13 @@ returns the DataFrame of one model, report or check, without collecting it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.operators import agents, analysis, current, preview, profiling, quality, reports, staging
-from ticketlens.plans import refresh
+from ticketlens.plans import incremental, refresh
 from ticketlens.plans.models import MODEL_NAMES, Models
 from ticketlens.session import new_work_dir
 from ticketlens.sources import catalog, sheet_export
@@ -368,3 +370,15 @@ def merge_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
     typed, _ = sheet_export.typed_exports(landed)
     staged_exports = staging.stage_tickets(typed, extra=("export_file", "line_no"))
     return current.current_with_exports(_models(spark, folder).stg_tickets, staged_exports)
+
+
+# ------------------------------------------------------ incremental refresh
+INCREMENTAL_WATERMARK = dt.datetime(2024, 7, 1, 0, 0, 0)
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Build from rows loaded up to the watermark, then apply later loads batch by batch."""
+    store = incremental.StateStore(new_work_dir(spark, "incremental"))
+    return incremental.incremental_refresh(
+        raw_tickets(spark, folder), raw_agents(spark, folder), store, INCREMENTAL_WATERMARK
+    )

@@ -60,16 +60,19 @@ def spine_bounds(current: DataFrame) -> DataFrame:
     )
 
 
+def spine_from_bounds(bounds: DataFrame) -> DataFrame:
+    """Weeks from a one-row (first_week, last_week) DataFrame, with their months."""
+    weeks = bounds.select(F.explode(weeks_between(F.col("first_week"), F.col("last_week"))).alias("week_start"))
+    return weeks.select("week_start", month_start(F.col("week_start")).alias("month_start"))
+
+
 def week_spine(current: DataFrame) -> DataFrame:
     """Every Monday from the first open week to the last closure week, with its month.
 
     Empty when there is no closure or the bounds are inverted. The spine is
     bounded by the calendar (four-digit years), never by the ticket count.
     """
-    weeks = spine_bounds(current).select(
-        F.explode(weeks_between(F.col("first_week"), F.col("last_week"))).alias("week_start")
-    )
-    return weeks.select("week_start", month_start(F.col("week_start")).alias("month_start"))
+    return spine_from_bounds(spine_bounds(current))
 
 
 # Reference SQL (DuckDB), over current_tickets.

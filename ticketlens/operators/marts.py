@@ -108,15 +108,22 @@ def agent_throughput(current: DataFrame, agents: DataFrame, spine: DataFrame) ->
 
 
 # ----------------------------------------------------------- resolution time
-def resolution_time(current: DataFrame) -> DataFrame:
-    """Exact interpolated median, p75 and p95 resolution days by issue type and category.
+def resolution_histogram(current: DataFrame) -> DataFrame:
+    """Resolved tickets per issue type, category and exact resolution days."""
+    return _resolved(current).groupBy("issue_type", "request_category", "resolution_days").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
 
-    ``percentile`` keeps one count per distinct value (at most 19,999 for the
-    staged day range) and combines map-side, so skewed groups stay cheap.
+def resolution_time_from_histogram(hist: DataFrame) -> DataFrame:
+    """Exact percentiles from (value, count) rows: ``percentile`` weighted by the count.
+
+    A group holds at most one row per distinct day value (19,999 for the staged
+    range), so the exact percentile never needs the ticket rows themselves.
     """
-    agg = _resolved(current).groupBy("issue_type", "request_category").agg(
-        F.count(F.lit(1)).alias("tickets_resolved"),
-        F.percentile("resolution_days", F.array(F.lit(0.5), F.lit(0.75), F.lit(0.95))).alias("_p"),
+    agg = hist.groupBy("issue_type", "request_category").agg(
+        F.sum("n").cast("long").alias("tickets_resolved"),
+        F.percentile("resolution_days", F.array(F.lit(0.5), F.lit(0.75), F.lit(0.95)), F.col("n")).alias("_p"),
     )
     return agg.select(
         "issue_type",
@@ -128,6 +135,11 @@ def resolution_time(current: DataFrame) -> DataFrame:
     )
 
 
+def resolution_time(current: DataFrame) -> DataFrame:
+    """Exact interpolated median, p75 and p95 resolution days by issue type and category."""
+    return resolution_time_from_histogram(resolution_histogram(current))
+
+
 # ------------------------------------------------------------ SLA compliance
 def sla_level_counts(current: DataFrame, target_days: int = SLA_TARGET_DAYS) -> DataFrame:
     """Resolved, within and breached counts by open month, type, category and severity level."""
@@ -168,12 +180,10 @@ def sla_compliance(current: DataFrame, sev: DataFrame, target_days: int = SLA_TA
 
 
 # -------------------------------------------------------------------- CSAT
-def csat_by_category(
-    current: DataFrame, promoter_min: int = PROMOTER_MIN, detractor_max: int = DETRACTOR_MAX
-) -> DataFrame:
-    """Responses, points, rounded mean, promoters and detractors per category (open or resolved)."""
+def csat_counts(current: DataFrame, promoter_min: int = PROMOTER_MIN, detractor_max: int = DETRACTOR_MAX) -> DataFrame:
+    """Responses, points, promoters and detractors per category (open or resolved)."""
     score = F.col("satisfaction_rate")
-    agg = (
+    return (
         current.filter(score.isNotNull())
         .groupBy("request_category")
         .agg(
@@ -183,6 +193,9 @@ def csat_by_category(
             F.count_if(score <= detractor_max).alias("detractors"),
         )
     )
+
+
+def csat_from_counts(agg: DataFrame) -> DataFrame:
     return agg.select(
         "request_category",
         "responses",
@@ -193,6 +206,13 @@ def csat_by_category(
     )
 
 
+def csat_by_category(
+    current: DataFrame, promoter_min: int = PROMOTER_MIN, detractor_max: int = DETRACTOR_MAX
+) -> DataFrame:
+    """Responses, points, rounded mean, promoters and detractors per category (open or resolved)."""
+    return csat_from_counts(csat_counts(current, promoter_min, detractor_max))
+
+
 # ---------------------------------------------------- first-week resolution
 def first_week_level_counts(current: DataFrame, window_days: int = FIRST_WEEK_DAYS) -> DataFrame:
     return (
