@@ -17,6 +17,7 @@ from ticketlens.plans import incremental, refresh
 from ticketlens.plans.models import MODEL_NAMES, Models
 from ticketlens.session import new_work_dir
 from ticketlens.sources import catalog, sheet_export
+from ticketlens.streaming import maintain
 from ticketlens.sources.raw import raw_agents, raw_tickets, sheet_export_lines, sla_targets
 
 
@@ -382,3 +383,31 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.incremental_refresh(
         raw_tickets(spark, folder), raw_agents(spark, folder), store, INCREMENTAL_WATERMARK
     )
+
+
+# --------------------------------------------------------------- streaming
+def _stream_layout(spark: SparkSession, purpose: str) -> maintain.StreamLayout:
+    return maintain.StreamLayout(new_work_dir(spark, purpose))
+
+
+def stream_current_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Current tickets maintained by a stream over the raw sync rows (all available rows)."""
+    layout = _stream_layout(spark, "stream-current-tickets")
+    maintain.run_available(maintain.start_ticket_stream(spark, maintain.read_source_stream(spark, folder, "tickets"), layout))
+    return maintain.current_tickets_now(spark, layout)
+
+
+def stream_sla_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """The SLA mart maintained by a stream over the raw sync rows, superseded versions retracted."""
+    layout = _stream_layout(spark, "stream-sla")
+    maintain.run_available(maintain.start_ticket_stream(spark, maintain.read_source_stream(spark, folder, "tickets"), layout))
+    return maintain.models_now(spark, layout)["mart_sla_compliance"]
+
+
+def stream_agent_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """The dense agent x week throughput mart maintained from ticket and agent streams."""
+    layout = _stream_layout(spark, "stream-throughput")
+    queries = maintain.start_ticket_stream(spark, maintain.read_source_stream(spark, folder, "tickets"), layout)
+    queries += maintain.start_agent_stream(spark, maintain.read_source_stream(spark, folder, "agents"), layout)
+    maintain.run_available(queries)
+    return maintain.models_now(spark, layout)["mart_agent_throughput"]

@@ -200,31 +200,26 @@ def initial_build(store: StateStore, raw_tickets: DataFrame, raw_agents: DataFra
     store.write(version, "row_counts", merge_state(None, counts, "row_counts"))
 
 
-def apply_batch(
-    store: StateStore,
-    version: int,
-    raw_tickets: DataFrame,
-    raw_agents: DataFrame,
-    seen_before_possible: bool = False,
+def apply_ticket_versions(
+    store: StateStore, version: int, prev_version: int, stg_tickets: DataFrame, seen_before_possible: bool = False
 ) -> None:
-    """Apply one batch of raw rows on top of version ``version - 1`` as version ``version``.
+    """Apply staged ticket rows on top of ``prev_version`` as ``version``.
 
-    ``raw_tickets`` and ``raw_agents`` hold only the batch's rows. Ticket
-    versions (id, stamp) in the batch must not have been applied before,
-    unless ``seen_before_possible``; then a batch version whose stamp equals
-    the current row's stamp is treated as a copy of it.
+    The rows' (id, stamp) versions must not have been applied before, unless
+    ``seen_before_possible``; then a version whose stamp equals the current
+    row's stamp is taken as a copy of it. A version older than the current row
+    only raises ``version_count``; a newer one replaces the row and moves its
+    contributions between groups.
     """
-    spark = raw_tickets.sparkSession
-    prev = store.read_all(spark, version - 1)
-    stg_t = staging.stage_tickets(raw_tickets)
-    stg_a = staging.stage_agents(raw_agents)
-    rejects = staging.staging_rejects(raw_tickets, raw_agents)
+    spark = stg_tickets.sparkSession
+    prev_current = store.read(spark, prev_version, "current_tickets")
 
     # Newest version per ticket within the batch, and its number of new stamps.
-    batch = current_ops.current_tickets(stg_t)
-    old = prev["current_tickets"].join(batch.select("ticket_id"), "ticket_id", "left_semi")
-    o = old.select("ticket_id", F.struct(*[c for c in CURRENT_TICKET_COLUMNS if c != "ticket_id"]).alias("_old"))
-    b = batch.select("ticket_id", F.struct(*[c for c in CURRENT_TICKET_COLUMNS if c != "ticket_id"]).alias("_new"))
+    batch = current_ops.current_tickets(stg_tickets)
+    old = prev_current.join(batch.select("ticket_id"), "ticket_id", "left_semi")
+    fields = [c for c in CURRENT_TICKET_COLUMNS if c != "ticket_id"]
+    o = old.select("ticket_id", F.struct(*fields).alias("_old"))
+    b = batch.select("ticket_id", F.struct(*fields).alias("_new"))
     joined = b.join(o, "ticket_id", "left")
     old_stamp = F.col("_old.source_load_timestamp")
     new_stamp = F.col("_new.source_load_timestamp")
@@ -241,9 +236,8 @@ def apply_batch(
     )
     changes = store.write(version, "changes", merged)
 
-    fields = [c for c in CURRENT_TICKET_COLUMNS if c != "ticket_id"]
     new_rows = changes.select("ticket_id", *[F.col(f"_cur.{c}").alias(c) for c in fields])
-    untouched = prev["current_tickets"].join(broadcast_if_small(changes.select("ticket_id")), "ticket_id", "left_anti")
+    untouched = prev_current.join(broadcast_if_small(changes.select("ticket_id")), "ticket_id", "left_anti")
     store.write(version, "current_tickets", untouched.unionByName(new_rows).select(*CURRENT_TICKET_COLUMNS))
 
     replaced = changes.filter(F.col("_replaced"))
@@ -251,17 +245,34 @@ def apply_batch(
         "ticket_id", *[F.col(f"_old.{c}").alias(c) for c in fields], F.lit(-1).alias("_sign")
     )
     plus = replaced.select("ticket_id", *[F.col(f"_cur.{c}").alias(c) for c in fields], F.lit(1).alias("_sign"))
-    delta = contributions(minus.unionByName(plus))
-    for name, df in delta.items():
-        store.write(version, name, merge_state(prev[name], df, name))
+    for name, df in contributions(minus.unionByName(plus)).items():
+        store.write(version, name, merge_state(store.read(spark, prev_version, name), df, name))
 
-    counts = _row_count_delta(spark, {"stg_tickets": stg_t, "stg_agents": stg_a, "staging_rejects": rejects})
-    store.write(version, "row_counts", merge_state(prev["row_counts"], counts, "row_counts"))
 
-    agents = prev["current_agents"].select(*STAGED_AGENT_COLUMNS).unionByName(stg_a.select(*STAGED_AGENT_COLUMNS))
+def apply_agent_rows(store: StateStore, version: int, prev_version: int, stg_agents: DataFrame) -> None:
+    """Newest agent version by stamp over the previous current agents and new staged rows."""
+    spark = stg_agents.sparkSession
+    prev = store.read(spark, prev_version, "current_agents").select(*STAGED_AGENT_COLUMNS)
+    agents = prev.unionByName(stg_agents.select(*STAGED_AGENT_COLUMNS))
     store.write(version, "current_agents", current_ops.latest_by_key(agents, "agent_id", STAGED_AGENT_COLUMNS, False))
 
 
+def apply_row_counts(store: StateStore, version: int, prev_version: int, counts: dict[str, DataFrame]) -> None:
+    spark = next(iter(counts.values())).sparkSession
+    delta = _row_count_delta(spark, counts)
+    store.write(version, "row_counts", merge_state(store.read(spark, prev_version, "row_counts"), delta, "row_counts"))
+
+
+def apply_batch(store: StateStore, version: int, raw_tickets: DataFrame, raw_agents: DataFrame) -> None:
+    """Apply one batch of raw rows on top of version ``version - 1`` as version ``version``."""
+    stg_t = staging.stage_tickets(raw_tickets)
+    stg_a = staging.stage_agents(raw_agents)
+    rejects = staging.staging_rejects(raw_tickets, raw_agents)
+    apply_ticket_versions(store, version, version - 1, stg_t)
+    apply_agent_rows(store, version, version - 1, stg_a)
+    apply_row_counts(store, version, version - 1, {"stg_tickets": stg_t, "stg_agents": stg_a, "staging_rejects": rejects})
+
+
 def models_at(store: StateStore, spark: SparkSession, version: int) -> dict[str, DataFrame]:
     """Every published model at ``version`` (staged row counts come from the state)."""
     state = store.read_all(spark, version)
