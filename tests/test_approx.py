@@ -1,5 +1,6 @@
 """Approximate queries stay within their stated error bounds (checked against exact answers)."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,9 +34,11 @@ def test_approx_percentiles_rank_error_within_1_percent(spark, scale_folder):
         .select("issue_type", "request_category", "resolution_days")
         .toPandas()
     )
+    groups = {}
+    for it, rc, d in days.itertuples(index=False):
+        groups.setdefault((it, rc), []).append(int(d))
     for r in got:
-        g = days[(days.issue_type.fillna("\0") == (r["issue_type"] or "\0")) & (days.request_category.fillna("\0") == (r["request_category"] or "\0"))]
-        values = g.resolution_days
+        values = pd.Series(groups.get((r["issue_type"], r["request_category"]), []))
         n = len(values)
         assert n == r["tickets_resolved"]
         for p, v in ((0.5, r["approx_median"]), (0.75, r["approx_p75"]), (0.95, r["approx_p95"])):
