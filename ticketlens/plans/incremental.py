@@ -264,10 +264,14 @@ def apply_row_counts(store: StateStore, version: int, prev_version: int, counts:
 
 
 def apply_batch(store: StateStore, version: int, raw_tickets: DataFrame, raw_agents: DataFrame) -> None:
-    """Apply one batch of raw rows on top of version ``version - 1`` as version ``version``."""
-    stg_t = staging.stage_tickets(raw_tickets)
-    stg_a = staging.stage_agents(raw_agents)
-    rejects = staging.staging_rejects(raw_tickets, raw_agents)
+    """Apply one batch of raw rows on top of version ``version - 1`` as version ``version``.
+
+    The batch is staged once and stored with the version, so every later step
+    reads the staged rows instead of re-scanning and re-staging the raw source.
+    """
+    stg_t = store.write(version, "batch_tickets", staging.stage_tickets(raw_tickets))
+    stg_a = store.write(version, "batch_agents", staging.stage_agents(raw_agents))
+    rejects = store.write(version, "batch_rejects", staging.staging_rejects(raw_tickets, raw_agents))
     apply_ticket_versions(store, version, version - 1, stg_t)
     apply_agent_rows(store, version, version - 1, stg_a)
     apply_row_counts(store, version, version - 1, {"stg_tickets": stg_t, "stg_agents": stg_a, "staging_rejects": rejects})
@@ -308,7 +312,7 @@ def incremental_refresh(
     raw_agents: DataFrame,
     store: StateStore,
     watermark: dt.datetime,
-    batch_days: int = 31,
+    batch_days: int = 93,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Build from rows loaded up to ``watermark``, then apply later rows batch by batch.
