@@ -25,6 +25,16 @@ def _models(spark: SparkSession, folder: str) -> Models:
     return Models.from_folder(spark, folder)
 
 
+def _shared(spark: SparkSession, folder: str) -> Models:
+    """Models for a job that reads the current tables more than once.
+
+    The current tables are checkpointed once, so the staging and merge plans
+    run a single time instead of once per branch (fact counts, dimensions,
+    spine), and lost executors recompute from the checkpoint.
+    """
+    return Models.from_folder(spark, folder).materialize_current()
+
+
 # ------------------------------------------------------------------ models
 def stg_tickets(spark: SparkSession, folder: str) -> DataFrame:
     return _models(spark, folder).stg_tickets
@@ -59,11 +69,11 @@ def int_date_spine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_ticket_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).mart_ticket_mix
+    return _shared(spark, folder).mart_ticket_mix
 
 
 def mart_agent_throughput(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).mart_agent_throughput
+    return _shared(spark, folder).mart_agent_throughput
 
 
 def mart_resolution_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +81,7 @@ def mart_resolution_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_sla_compliance(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).mart_sla_compliance
+    return _shared(spark, folder).mart_sla_compliance
 
 
 def mart_csat_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,54 +89,54 @@ def mart_csat_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_first_week_resolution_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).mart_first_week_resolution_rate
+    return _shared(spark, folder).mart_first_week_resolution_rate
 
 
 # ----------------------------------------------------------------- reports
 def sla_rate_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sla_rate_monthly(_models(spark, folder).mart_sla_compliance)
+    return reports.sla_rate_monthly(_shared(spark, folder).mart_sla_compliance)
 
 
 def sla_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sla_rate(_models(spark, folder).mart_sla_compliance, ["month_start", "request_category"])
+    return reports.sla_rate(_shared(spark, folder).mart_sla_compliance, ["month_start", "request_category"])
 
 
 def sla_rate_by_severity(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sla_rate(_models(spark, folder).mart_sla_compliance, ["month_start", "severity_tier"])
+    return reports.sla_rate(_shared(spark, folder).mart_sla_compliance, ["month_start", "severity_tier"])
 
 
 def sla_rate_overall(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sla_rate_overall(_models(spark, folder).mart_sla_compliance)
+    return reports.sla_rate_overall(_shared(spark, folder).mart_sla_compliance)
 
 
 def first_week_rate_by_severity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.first_week_rate(
-        _models(spark, folder).mart_first_week_resolution_rate, ["month_start", "severity_tier"]
+        _shared(spark, folder).mart_first_week_resolution_rate, ["month_start", "severity_tier"]
     )
 
 
 def first_week_rate_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.first_week_rate(_models(spark, folder).mart_first_week_resolution_rate, ["month_start"]).orderBy(
+    return reports.first_week_rate(_shared(spark, folder).mart_first_week_resolution_rate, ["month_start"]).orderBy(
         F.asc_nulls_first("month_start")
     )
 
 
 def first_week_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return reports.first_week_rate(
-        _models(spark, folder).mart_first_week_resolution_rate, ["month_start", "request_category"]
+        _shared(spark, folder).mart_first_week_resolution_rate, ["month_start", "request_category"]
     )
 
 
 def ticket_mix_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.ticket_mix_share(_models(spark, folder).mart_ticket_mix, is_resolved=True)
+    return reports.ticket_mix_share(_shared(spark, folder).mart_ticket_mix, is_resolved=True)
 
 
 def ticket_mix_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.ticket_mix_matrix(_models(spark, folder).mart_ticket_mix)
+    return reports.ticket_mix_matrix(_shared(spark, folder).mart_ticket_mix)
 
 
 def agent_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.agent_ranking(_models(spark, folder).mart_agent_throughput)
+    return reports.agent_ranking(_shared(spark, folder).mart_agent_throughput)
 
 
 def csat_overall(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +144,7 @@ def csat_overall(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_filtered_slice(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.kpi_filtered_slice(_models(spark, folder).mart_sla_compliance)
+    return reports.kpi_filtered_slice(_shared(spark, folder).mart_sla_compliance)
 
 
 def slowest_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +165,7 @@ def check_ticket_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_ticket_agent_relationship(spark: SparkSession, folder: str) -> DataFrame:
-    m = _models(spark, folder)
+    m = _shared(spark, folder)
     return quality.check_ticket_agent_relationship(m.current_tickets, m.current_agents)
 
 
@@ -168,7 +178,7 @@ def check_ticket_date_not_in_future(spark: SparkSession, folder: str) -> DataFra
 
 
 def check_sla_counts_within_total(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_sla_counts_within_total(_models(spark, folder).mart_sla_compliance)
+    return quality.check_sla_counts_within_total(_shared(spark, folder).mart_sla_compliance)
 
 
 def check_level_label_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,11 +194,11 @@ def check_agent_date_of_birth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_sla_grain_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_sla_grain_unique(_models(spark, folder).mart_sla_compliance)
+    return quality.check_sla_grain_unique(_shared(spark, folder).mart_sla_compliance)
 
 
 def check_dim_sort_key_unique(spark: SparkSession, folder: str) -> DataFrame:
-    m = _models(spark, folder)
+    m = _shared(spark, folder)
     return quality.check_dim_sort_key_unique(m.dim_severity, m.dim_priority)
 
 
@@ -230,26 +240,26 @@ def reopened_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ agents
 def agent_sla_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    m = _models(spark, folder)
+    m = _shared(spark, folder)
     return agents.agent_sla_leaderboard(m.current_tickets, m.current_agents)
 
 
 def agent_csat_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    m = _models(spark, folder)
+    m = _shared(spark, folder)
     return agents.agent_csat_leaderboard(m.current_tickets, m.current_agents)
 
 
 def agent_rolling_throughput(spark: SparkSession, folder: str) -> DataFrame:
-    return agents.agent_rolling_throughput(_models(spark, folder).mart_agent_throughput)
+    return agents.agent_rolling_throughput(_shared(spark, folder).mart_agent_throughput)
 
 
 def agent_activity_span(spark: SparkSession, folder: str) -> DataFrame:
-    m = _models(spark, folder)
+    m = _shared(spark, folder)
     return agents.agent_activity_span(m.current_tickets, m.current_agents)
 
 
 def agents_without_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    m = _models(spark, folder)
+    m = _shared(spark, folder)
     return agents.agents_without_tickets(m.current_tickets, m.current_agents)
 
 
@@ -295,7 +305,7 @@ def sla_breach_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backlog_weekly(spark: SparkSession, folder: str) -> DataFrame:
-    m = _models(spark, folder)
+    m = _shared(spark, folder)
     return analysis.backlog_weekly(m.current_tickets, m.int_date_spine)
 
 
@@ -314,12 +324,12 @@ def approx_distinct_requesters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticket_facts(spark: SparkSession, folder: str) -> DataFrame:
-    m = _models(spark, folder)
+    m = _shared(spark, folder)
     return analysis.ticket_facts(m.current_tickets, m.current_agents)
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    m = _models(spark, folder)
+    m = _shared(spark, folder)
     return analysis.mart_reconciliation(
         m.current_tickets,
         m.current_agents,

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.operators import current, dims, marts, staging
+from ticketlens.session import new_work_dir
 from ticketlens.sources.raw import raw_agents, raw_tickets
 
 # Model names in build order.
@@ -71,18 +72,20 @@ class Models:
             self._current_agents = current.current_agents(self.stg_agents)
         return self._current_agents
 
-    def materialize_current(self, eager: bool = True) -> "Models":
-        """Checkpoint the current-state tables into the shared checkpoint folder.
+    def materialize_current(self) -> "Models":
+        """Write the current-state tables once to the shared checkpoint folder and read them back.
 
-        Later models then read the checkpointed rows instead of re-running the
-        staging and merge plans, and a lost executor recomputes from the
-        checkpoint rather than from the raw sources.
+        Later models then read the stored rows instead of re-running the
+        staging and merge plans once per branch, and a lost executor recomputes
+        from those files rather than from the raw sources.
         """
-        self._current_tickets = self.current_tickets.checkpoint(eager=eager)
-        self._current_agents = self.current_agents.checkpoint(eager=eager)
-        for name in [n for n in MODEL_NAMES if n not in ("stg_tickets", "stg_agents", "staging_rejects")]:
-            self.__dict__.pop(name, None)
-        return self
+        spark = self.raw_tickets.sparkSession
+        base = new_work_dir(spark, "current-state")
+        self.current_tickets.write.parquet(f"{base}/current_tickets")
+        self.current_agents.write.parquet(f"{base}/current_agents")
+        return self.use_current(
+            spark.read.parquet(f"{base}/current_tickets"), spark.read.parquet(f"{base}/current_agents")
+        )
 
     def use_current(self, tickets: DataFrame, agents: DataFrame) -> "Models":
         """Build every later model from the given (for example published) current tables."""
