@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm import exact_dedup, host_quality, packing, token_files, token_rollup
+from ticketlens.llm import (
+    byte_bpe, exact_dedup, host_quality, jaccard_join, license_scan, packing, token_files, token_rollup, toxicity
+)
 from ticketlens.llm.tables import shared_folder
 from ticketlens.llm.tokens import read_vocabulary, tokenizer_folder
 
@@ -19,6 +21,20 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.label_copies(documents(spark, folder))
 
 
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes decoded from them."""
+    ranks = token_rollup.read_ranks(f"{tokenizer_folder()}/byte_bpe_50k.tiktoken")
+    return byte_bpe.decode(byte_bpe.encode(documents(spark, folder), ranks), ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document."""
+    return license_scan.summary(license_scan.scan(documents(spark, folder)))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 4096 tokens."""
     vocabulary = read_vocabulary(f"{tokenizer_folder()}/word_bpe_49k.json")
@@ -50,3 +66,18 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     rollup = token_rollup.TokenRollup(spark, shared_folder(spark, "token-rollup"))
     rollup.commit("load", token_rollup.changes(None, token_rollup.token_counts(documents(spark, folder), ranks)))
     return rollup.totals()
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by models learned from four fifths of the labels."""
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    fifth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    scorer = toxicity.fit(docs, labels.filter(fifth != 0))
+    return toxicity.score(docs.select("doc_id", "text"), scorer).select(
+        "doc_id", (fifth == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of four words."""
+    return jaccard_join.group_similar(documents(spark, folder))

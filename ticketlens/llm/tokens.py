@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Iterable
 
 import numpy as np
 
@@ -32,6 +33,27 @@ def tokenizer_folder() -> str:
     return os.environ["TOKENIZER_DIR"]
 
 
+class Memory:
+    """Remembered results for words: two generations, of which the older is dropped when the younger is full."""
+
+    def __init__(self):
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def learn(self, words: set[str], find: Callable[[list[str]], Iterable[bytes]]) -> Callable[[str], bytes]:
+        """Find the words not known yet, at most 20,000 at once, and return the lookup of a word."""
+        if len(self.known) > GENERATION:
+            self.known, self.older = {}, self.known
+        new = words.difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in again)
+        rest = list(new.difference(again))
+        for i in range(0, len(rest), 20_000):
+            part = rest[i : i + 20_000]
+            self.known.update(zip(part, find(part)))
+        return self.known.__getitem__
+
+
 class Encoder:
     """Encodes texts without special tokens; their strings in a text are ordinary text."""
 
@@ -44,8 +66,7 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
         # A byte-level vocabulary keeps white space: a word then carries the space before it.
         self.keeps_space = self.library.normalizer is None
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.memory = Memory()
 
     def pieces(self, text: str) -> list[str]:
         if not self.keeps_space:
@@ -62,23 +83,17 @@ class Encoder:
             return piece
         return piece[1:] if piece.startswith("\0") else " " + piece
 
+    def _encode_pieces(self, pieces: list[str]) -> Iterable[bytes]:
+        found = self.library.encode_batch_fast([self._source(p) for p in pieces], add_special_tokens=False)
+        return (np.array(e.ids, self.dtype).tobytes() for e in found)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One array of ids per text."""
         cut = []
         for text in texts:
             # With a NUL or another rare shape inside, marks could be mistaken: encode such a text whole.
             cut.append(None if "\0" in text else self.pieces(text))
-        if len(self.known) > GENERATION:
-            self.known, self.older = {}, self.known
-        new = set().union(*(c for c in cut if c)).difference(self.known)
-        again = new.intersection(self.older)
-        self.known.update((p, self.older[p]) for p in again)
-        new = list(new.difference(again))
-        for i in range(0, len(new), 20_000):
-            part = new[i : i + 20_000]
-            found = self.library.encode_batch_fast([self._source(p) for p in part], add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, self.dtype).tobytes()) for p, e in zip(part, found))
-        known = self.known.__getitem__
+        known = self.memory.learn(set().union(*(c for c in cut if c)), self._encode_pieces)
         return [
             np.frombuffer(b"".join(map(known, c)), self.dtype)
             if c is not None
