@@ -2,6 +2,7 @@ import os
 
 from tests.llm.samples import documents
 from ticketlens.llm import token_rollup as tr
+from ticketlens.llm.tokens import rank_encoding, read_ranks
 
 
 def counts(spark, rows):
@@ -34,10 +35,8 @@ def test_changes_without_a_commit_record_do_not_count(spark, tmp_path):
 
 
 def test_token_counts(spark):
-    import tiktoken
-
-    ranks = tr.read_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    encoding = tiktoken.Encoding("own", pat_str=tr.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    ranks = read_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    encoding = rank_encoding(ranks)
     docs = documents(spark)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     got = {r.doc_id: r.tokens for r in tr.token_counts(docs, {"v1": ranks}).collect()}

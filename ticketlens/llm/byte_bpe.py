@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.token_rollup import PATTERN
-from ticketlens.llm.tokens import Memory, slices
+from ticketlens.llm.tokens import PATTERN, Memory, slices
 
 ENCODE_WORDS_SQL = """
 WITH RECURSIVE step(word, pos, id, going) AS (

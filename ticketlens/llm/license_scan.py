@@ -30,9 +30,9 @@ NOTICES = {
         "redistribution and use in source and binary forms with or without modification are permitted",
         "redistribution and use in source and binary forms",
     ),
-    "cc-by-nc": ("this work is licensed under cc by nc 4 0", "cc by nc"),
-    "cc-by-nd": ("this work is licensed under cc by nd 4 0", "cc by nd"),
-    "cc-by-sa": ("this work is licensed under cc by sa 4 0", "cc by sa"),
+    "cc-by-nc": ("licensed under cc by nc 4 0", "cc by nc"),
+    "cc-by-nd": ("licensed under cc by nd 4 0", "cc by nd"),
+    "cc-by-sa": ("licensed under cc by sa 4 0", "cc by sa"),
     "gpl-2.0": ("licensed under the gnu general public license version 2", "general public license version 2"),
     "gpl-3.0": ("licensed under the gnu general public license version 3", "general public license version 3"),
     "lgpl": ("licensed under the gnu lesser general public license", "lesser general public license"),

@@ -9,7 +9,7 @@ from ticketlens.llm import (
     byte_bpe, exact_dedup, host_quality, jaccard_join, license_scan, packing, token_files, token_rollup, toxicity
 )
 from ticketlens.llm.tables import shared_folder
-from ticketlens.llm.tokens import read_vocabulary, tokenizer_folder
+from ticketlens.llm.tokens import read_ranks, read_vocabulary, tokenizer_folder
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +23,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes decoded from them."""
-    ranks = token_rollup.read_ranks(f"{tokenizer_folder()}/byte_bpe_50k.tiktoken")
+    ranks = read_ranks(f"{tokenizer_folder()}/byte_bpe_50k.tiktoken")
     return byte_bpe.decode(byte_bpe.encode(documents(spark, folder), ranks), ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -62,7 +62,7 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer, as the first batch of a maintained rollup."""
     names = ["byte_bpe_50k", "byte_bpe_multi_50k"]
-    ranks = {n: token_rollup.read_ranks(f"{tokenizer_folder()}/{n}.tiktoken") for n in names}
+    ranks = {n: read_ranks(f"{tokenizer_folder()}/{n}.tiktoken") for n in names}
     rollup = token_rollup.TokenRollup(spark, shared_folder(spark, "token-rollup"))
     rollup.commit("load", token_rollup.changes(None, token_rollup.token_counts(documents(spark, folder), ranks)))
     return rollup.totals()
@@ -73,7 +73,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
     fifth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     scorer = toxicity.fit(docs, labels.filter(fifth != 0))
-    return toxicity.score(docs.select("doc_id", "text"), scorer).select(
+    return docs.select("doc_id", toxicity.probability(scorer)("text").alias("score")).select(
         "doc_id", (fifth == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 

@@ -15,33 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.llm.tokens import slices
+from ticketlens.llm.tokens import rank_encoding, slices
 
-#: How the rank files' vocabularies split a text into words.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS = ["source", "lang", "tokenizer"]
 TOTALS = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and ranks of a ``.tiktoken`` file (fixed size, read on the driver)."""
-    import base64
-
-    with open(path, "rb") as f:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-
-
 def token_counts(docs: DataFrame, tokenizers: dict[str, dict[bytes, int]]) -> DataFrame:
     """doc_id, source, lang, tokenizer and tokens of every document; a null text has none."""
 
     @F.arrow_udf("array<struct<tokenizer:string,tokens:bigint>>")
     def counts(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import tiktoken
-
-        encodings = {
-            name: tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-            for name, ranks in tokenizers.items()
-        }
+        encodings = {name: rank_encoding(ranks) for name, ranks in tokenizers.items()}
         kind = pa.list_(pa.struct([("tokenizer", pa.string()), ("tokens", pa.int64())]))
         for part in texts:
             texts_here, out = [t or "" for t in part.to_pylist()], []

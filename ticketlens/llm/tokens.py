@@ -9,18 +9,22 @@ text in one call.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections.abc import Callable, Iterable
 
 import numpy as np
 
+#: How the rank files' vocabularies split a text into words.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces in each of the two generations that a Python worker remembers (about 200 bytes each).
 GENERATION = 500_000
 
 _BEFORE_SPACE = re.compile(r"[ \n](?=\s|\Z)")
 _SPACE_THEN_WORD = re.compile(r" (?=\S)")
 _loaded: dict[tuple[str, int], "Encoder"] = {}
+_encodings: dict[int, object] = {}
 
 
 def read_vocabulary(path: str) -> str:
@@ -29,6 +33,22 @@ def read_vocabulary(path: str) -> str:
         return f.read()
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Token bytes and ranks of a ``.tiktoken`` file (fixed size, read on the driver)."""
+    with open(path, "rb") as f:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+
+
+def rank_encoding(ranks: dict[bytes, int]):
+    """The ``tiktoken`` encoding of a rank file's vocabulary, made once in each Python worker."""
+    import tiktoken
+
+    key = hash(frozenset(ranks.items()))
+    if key not in _encodings:
+        _encodings[key] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return _encodings[key]
+
+
 def tokenizer_folder() -> str:
     return os.environ["TOKENIZER_DIR"]
 

@@ -13,11 +13,11 @@ texts that the models have not seen.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.tables import written
@@ -28,7 +28,7 @@ MAX_LABELLED = 12_000
 GRAM = 5
 DISCOUNT = 0.9
 #: Log-likelihood ratio that a word must exceed to count as evidence.
-MARGIN = 2.0
+MARGIN = 3.0
 #: Distinct words that a task holds before it passes their counts on.
 HELD_WORDS = 300_000
 COUNTS = pa.schema([("gram", pa.binary()), ("toxic", pa.int32()), ("n", pa.int64())])
@@ -149,12 +149,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> Scorer:
     return scorer
 
 
-def score(docs: DataFrame, scorer: Scorer) -> DataFrame:
-    """Add the column score, the probability that the text is toxic, to ``docs``; a column of that name is replaced."""
+def probability(scorer: Scorer) -> Callable[[str], Column]:
+    """A function of a text column: the probability that the text is toxic. A null text is empty."""
 
     @F.arrow_udf("double")
     def scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in texts:
             yield pa.array(scorer.score(part.to_pylist()))
 
-    return docs.withColumn("score", scores("text"))
+    return scores
