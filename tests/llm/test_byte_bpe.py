@@ -23,6 +23,7 @@ def test_ids_equal_the_library_and_decode_exactly(spark, ranks):
         text = texts[r.doc_id // 3] or ""
         assert np.frombuffer(r.ids, "<u4").tolist() == encoding.encode_ordinary(text)
         assert bytes(r.decoded) == text.encode()
+    assert sorted(byte_bpe.round_trip(documents(spark), ranks).collect()) == sorted(got)
 
 
 def test_every_character_splits_as_in_the_library(ranks):

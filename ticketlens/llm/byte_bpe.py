@@ -172,3 +172,20 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             yield pa.array([x for a, b in slices(here) for x in of.decode(here[a:b])], pa.binary())
 
     return encoded.withColumn("decoded", texts("ids"))
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """doc_id, ids and decoded of every row in one pass, which needs half the Python workers of encode and decode."""
+
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        of = coder(ranks)
+        for part in texts:
+            here, ids, decoded = [t or "" for t in part.to_pylist()], [], []
+            for a, b in slices(here):
+                found = of.encode(here[a:b])
+                ids += found
+                decoded += of.decode(found)
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return docs.select("doc_id", both("text").alias("r")).select("doc_id", "r.*")

@@ -24,7 +24,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the bytes decoded from them."""
     ranks = read_ranks(f"{tokenizer_folder()}/byte_bpe_50k.tiktoken")
-    return byte_bpe.decode(byte_bpe.encode(documents(spark, folder), ranks), ranks).select(
+    return byte_bpe.round_trip(documents(spark, folder), ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
