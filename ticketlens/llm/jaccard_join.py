@@ -26,9 +26,11 @@ from ticketlens.llm.tables import written
 WORDS, PERCENT = 4, 85
 #: Frequent shingles whose order is by their count; all others count as rare. A bound on what tasks receive, not on
 #: what is compared: any order gives the same groups.
-FREQUENT = 200_000
+FREQUENT = 100_000
 #: Shingles in which one task looks for repeats at a time.
 COUNTED_TOGETHER = 4_000_000
+#: Document ids that are sent to every task rather than shuffled (16 MB).
+SENT_IDS = 1_000_000
 #: Largest k, and the cost of comparing two documents against that of looking up a token.
 MOST_SHARED, COMPARE_COST = 4, 20
 
@@ -80,8 +82,8 @@ def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
         yield repeated(held)
 
     counted = docs.select("text").mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas().sort_values("shingle")
-    return rows["shingle"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+    rows = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow().sort_by("shingle")
+    return rows["shingle"].to_numpy(), rows["n"].to_numpy()
 
 
 def prefix(tokens: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, int]:
@@ -138,21 +140,27 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     full = sets.filter("n > 0 AND doc_id IS NOT NULL")
     nodes = written(full.groupBy("same").agg(F.min("doc_id").alias("node")), "nodes")
     fronts = full.join(nodes, (full.same == nodes.same) & (full.doc_id == nodes.node)).select("node", "n", "front", "k")
-    postings = fronts.select("node", "n", "k", F.posexplode("front").alias("pos", "token"))
-    central = F.min(F.struct("pos", "n", "node", "k"))
-    shared = postings.groupBy("token").agg(central.alias("c"), F.count("*").alias("count")).filter("count > 1")
-    postings = written(postings.join(shared, "token"), "postings")
+    # Position, size and k travel as one number. The smallest is the token's most central place: few rarer tokens
+    # before it means few that others lack.
+    place = F.shiftleft(F.col("pos").cast("long"), 36).bitwiseOR(F.shiftleft(F.col("n").cast("long"), 4)).bitwiseOR(F.col("k"))
+    postings = fronts.select("node", "n", "k", F.posexplode("front").alias("pos", "token")).select(
+        "token", "node", place.alias("place")
+    )
+    shared = postings.groupBy("token").agg(F.min("place").alias("least"), F.count("*").alias("count")).filter("count > 1")
+    postings = written(
+        postings.join(shared.select("token", "least"), "token").select(
+            "token", "node", "place", "least", F.shiftright("place", 36).alias("pos"),
+            F.shiftright("place", 4).bitwiseAND((1 << 32) - 1).alias("n"), F.col("place").bitwiseAND(15).alias("k"),
+        ), "postings",
+    )
+    central = postings.filter("place = least").groupBy("token").agg(
+        *(F.min(x).alias(f"c_{x}") for x in ("node", "pos", "n", "k"))  # equal places have equal pos, n and k
+    )
 
     @F.arrow_udf("array<bigint>")
     def all_shingles(texts: pa.Array) -> pa.Array:
         return pa.array([shingles(t, words) for t in texts.to_pylist()], pa.list_(pa.int64()))
 
-    compared = postings.select("node").distinct()
-    contents = written(
-        docs.join(compared.hint("shuffle_hash"), F.col("doc_id") == F.col("node")).select("node", all_shingles("text").alias("tokens")),
-        "contents",
-    )
-
     def could_be_similar(n: Column, pos: Column, k: Column, m: Column, other_pos: Column, other_k: Column) -> Column:
         # The k-th shared token leaves room for the overlap that sets of these sizes need.
         overlap = F.ceil(percent * (n + m) / (100 + percent) - 1e-9)
@@ -160,18 +168,22 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
         return (n - pos + spare >= 0) & (m - other_pos + spare >= 0)
 
     def links(pairs: DataFrame) -> DataFrame:
-        left = contents.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
-        right = contents.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
+        pairs = written(pairs, "pairs")
+        ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids.hint("shuffle_hash")
+        contents = written(docs.join(ids, "doc_id").select("doc_id", all_shingles("text").alias("tokens")), "contents")
+        left = contents.select(F.col("doc_id").alias("a"), F.col("tokens").alias("x"))
+        right = contents.select(F.col("doc_id").alias("b"), F.col("tokens").alias("y"))
         both = F.size(F.array_intersect("x", "y"))
         return (
             pairs.join(left, "a").join(right, "b")
             .filter(_similar(both, F.size("x"), F.size("y"), percent)).select("a", "b")
         )
 
-    c = F.col("c")
-    to_central = postings.filter(
-        (F.col("node") != c["node"]) & could_be_similar(F.col("n"), F.col("pos"), F.col("k"), c["n"], c["pos"], c["k"])
-    ).select(F.least("node", c["node"]).alias("a"), F.greatest("node", c["node"]).alias("b")).distinct()
+    to_central = postings.join(central, "token").filter(
+        (F.col("node") != F.col("c_node"))
+        & could_be_similar(*(F.col(x) for x in ("n", "pos", "k", "c_n", "c_pos", "c_k")))
+    ).select(F.least("node", "c_node").alias("a"), F.greatest("node", "c_node").alias("b")).distinct()
     first = written(links(to_central), "similar")
     group = written(components(first), "groups")
 
