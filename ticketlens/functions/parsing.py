@@ -26,7 +26,7 @@ def parse_month_day_year(text: Column) -> Column:
 
 def level_text(text: Column) -> Column:
     """The text before the first ``' - '``, or the whole text without one."""
-    return F.substring_index(text, LEVEL_LABEL_SEPARATOR, 1)
+    return F.split_part(text, F.lit(LEVEL_LABEL_SEPARATOR), F.lit(1))
 
 
 def level_value(text: Column) -> Column:
@@ -36,8 +36,7 @@ def level_value(text: Column) -> Column:
 
 def label_value(text: Column) -> Column:
     """The label after the first ``' - '`` (up to any next one), spaces trimmed; '' without one."""
-    second = F.substring_index(F.substring_index(text, LEVEL_LABEL_SEPARATOR, 2), LEVEL_LABEL_SEPARATOR, -1)
-    return F.trim(F.when(F.instr(text, LEVEL_LABEL_SEPARATOR) > 0, second).when(text.isNotNull(), F.lit("")))
+    return F.trim(F.split_part(text, F.lit(LEVEL_LABEL_SEPARATOR), F.lit(2)))
 
 
 def level_is_valid(text: Column, bound: int = 9) -> Column:
@@ -45,7 +44,7 @@ def level_is_valid(text: Column, bound: int = 9) -> Column:
 
     Written so the level is parsed once per row (no separate NULL test).
     """
-    return F.coalesce(F.abs(level_value(text)) <= bound, F.lit(False))
+    return F.coalesce(level_value(text).between(-bound, bound), F.lit(False))
 
 
 def capitalize_words(text: Column) -> Column:

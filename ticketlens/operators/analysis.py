@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions import labels
 from ticketlens.functions.calendar import closure_date, month_start, week_start
-from ticketlens.functions.joins import broadcast_if_small
 from ticketlens.functions.rates import pct, ratio
 
 SLA_TARGET_DAYS = 3
@@ -250,7 +249,7 @@ def sla_compliance_by_severity_target(current: DataFrame, targets: DataFrame) ->
         F.col("severity_level").alias("t_level"), "valid_from", "valid_to", "target_id", "target_days"
     )
     matched = keys.join(
-        broadcast_if_small(t),
+        t,
         (keys["severity_level"] == t["t_level"])
         & (t["valid_from"] <= keys["ticket_date"])
         & (t["valid_to"].isNull() | (keys["ticket_date"] <= t["valid_to"])),
@@ -300,7 +299,7 @@ def approx_distinct_requesters(current: DataFrame, rsd: float = 0.01) -> DataFra
 
 def ticket_facts(current: DataFrame, agents: DataFrame) -> DataFrame:
     """Wide one-row-per-ticket table with labels, tiers, agent name, calendar keys and SLA flags."""
-    names = broadcast_if_small(agents.select("agent_id", F.col("full_name").alias("agent_name")))
+    names = agents.select("agent_id", F.col("full_name").alias("agent_name"))
     closed_on = closure_date(F.col("ticket_date"), _days())
     joined = current.join(names, "agent_id", "left")
     return joined.select(

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions import labels
-from ticketlens.functions.joins import broadcast_if_small
 
 COMPANY_EMAIL_DOMAIN = "example.com"
 # Reference date for open dates: nothing may be opened after it.
@@ -63,7 +62,7 @@ def relationships(child: DataFrame, col: str, parent: DataFrame, parent_col: str
     """Child rows whose non-NULL key has no parent row."""
     keys = parent.select(F.col(parent_col).alias("_parent_key")).filter(F.col("_parent_key").isNotNull()).distinct()
     keyed = child.filter(F.col(col).isNotNull())
-    return keyed.join(broadcast_if_small(keys), keyed[col] == F.col("_parent_key"), "left_anti")
+    return keyed.join(keys, keyed[col] == F.col("_parent_key"), "left_anti")
 
 
 def non_negative(df: DataFrame, col: str) -> DataFrame:
@@ -260,11 +259,7 @@ def declared_checks(as_of: dt.date = DEFAULT_AS_OF, domain: str = COMPANY_EMAIL_
     add("dim_priority", "accepted_values", "p_code", values=L.PRIORITY_CODE_VALUES)
     add("dim_priority", "accepted_values", "business_tier", values=L.PRIORITY_TIER_VALUES)
     # ticket mix
-    mix_grain = (
-        "severity", "severity_tier", "severity_sort", "priority", "priority_code", "priority_tier",
-        "priority_sort", "is_resolved",
-    )
-    add("mart_ticket_mix", "unique", *mix_grain)
+    add("mart_ticket_mix", "unique", "severity", "priority", "is_resolved")
     for c in ("severity", "severity_sort", "priority", "priority_sort", "is_resolved", "ticket_count"):
         add("mart_ticket_mix", "not_null", c)
     add("mart_ticket_mix", "accepted_values", "severity", values=L.SEVERITY_DISPLAY_VALUES)

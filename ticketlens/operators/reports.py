@@ -74,15 +74,17 @@ def kpi_filtered_slice(
 
 
 def ticket_mix_share(mix_mart: DataFrame, is_resolved: bool = True) -> DataFrame:
-    """Count and share of each severity x priority combination among the filtered tickets.
+    """Each mart row of the filtered status with its share of their tickets.
 
     The status filter is applied before the total; the total is a scalar
     subquery, so no window or join over the mart is needed.
     """
     rows = mix_mart.filter(F.col("is_resolved") == F.lit(is_resolved))
-    cells = rows.groupBy("severity", "priority").agg(F.sum("ticket_count").cast("long").alias("ticket_count"))
     total = rows.agg(F.sum("ticket_count")).scalar()
-    return cells.withColumn("pct_of_total", pct(F.col("ticket_count"), total))
+    return rows.select(
+        "severity", "severity_sort", "priority", "priority_sort", "ticket_count",
+        pct(F.col("ticket_count"), total).alias("pct_of_total"),
+    )
 
 
 def ticket_mix_matrix(mix_mart: DataFrame) -> DataFrame:
@@ -94,9 +96,9 @@ def ticket_mix_matrix(mix_mart: DataFrame) -> DataFrame:
         F.array(F.lit("all"), F.when(F.col("is_resolved"), F.lit("resolved")).otherwise(F.lit("open")))
     ).alias("status")
     tagged = mix_mart.select(
-        status, "severity", "severity_sort", "priority", "priority_code", "priority_sort", "ticket_count"
+        status, "severity", "severity_sort", "priority", "priority_sort", "ticket_count"
     )
-    cells = tagged.groupBy("status", "severity", "severity_sort", "priority", "priority_code", "priority_sort").agg(
+    cells = tagged.groupBy("status", "severity", "severity_sort", "priority", "priority_sort").agg(
         F.sum("ticket_count").cast("long").alias("ticket_count")
     )
     # At most three rows, one per status.

@@ -28,7 +28,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ticketlens.functions.calendar import closure_date, month_start, week_start
-from ticketlens.functions.joins import broadcast_if_small
 from ticketlens.operators import current as current_ops
 from ticketlens.operators import dims, marts, staging
 from ticketlens.schemas import CURRENT_TICKET_COLUMNS, STAGED_AGENT_COLUMNS, STAGED_TICKET_COLUMNS
@@ -237,7 +236,7 @@ def apply_ticket_versions(
     changes = store.write(version, "changes", merged)
 
     new_rows = changes.select("ticket_id", *[F.col(f"_cur.{c}").alias(c) for c in fields])
-    untouched = prev_current.join(broadcast_if_small(changes.select("ticket_id")), "ticket_id", "left_anti")
+    untouched = prev_current.join(changes.select("ticket_id"), "ticket_id", "left_anti")
     store.write(version, "current_tickets", untouched.unionByName(new_rows).select(*CURRENT_TICKET_COLUMNS))
 
     replaced = changes.filter(F.col("_replaced"))

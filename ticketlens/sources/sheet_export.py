@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.functions.joins import broadcast_if_small
 from ticketlens.schemas import RAW_TICKET_TEXT_COLUMNS
 
-# A comma followed by an even number of double quotes up to the end of the line.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, in which quoted stretches may hold commas; an open quote runs to the end of the line.
+# Possessive repeats keep the match linear and its stack flat on lines of any length.
+FIELD_AFTER_COMMA = r',((?:[^",]++|"[^"]*+"?+)*+)'
 # A whole field wrapped in double quotes.
 QUOTED_FIELD = r'(?s)\A"(.*)"\z'
 BYTE_ORDER_MARK = "﻿"
@@ -34,7 +34,7 @@ def header_name(display: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Fields of a CSV line; quotes stay on the fields (see ``unquote``)."""
-    return F.split(text, FIELD_SEPARATOR, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_AFTER_COMMA), F.lit(1))
 
 
 def unquote(field: Column) -> Column:
@@ -63,7 +63,7 @@ def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.transform(split_fields(F.col("text")), lambda f: header_name(unquote(f))).alias("_header"),
     )
     body = cleaned.filter((F.col("line_no") > 1) & (F.col("text") != ""))
-    joined = body.join(broadcast_if_small(headers), "export_file").filter(F.col("text") != F.col("_header_text"))
+    joined = body.join(headers, "export_file").filter(F.col("text") != F.col("_header_text"))
     joined = joined.withColumn("_fields", split_fields(F.col("text")))
     well_formed = F.size("_fields") == F.size("_header")
 
@@ -109,16 +109,16 @@ def typed_exports(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Numeric fields may carry spaces and a zero fraction (``' 4'``, ``'4.0'``).
     """
-    bad = F.lit(False)
-    for c in NUMERIC_TEXT_COLUMNS:
-        bad = bad | (F.col(c).isNotNull() & ~F.col(c).rlike(EXPORTED_INTEGER))
-    refused = landed.filter(bad).select(
-        "export_file", "line_no", F.lit("non_numeric").alias("reason")
-    )
 
     def number(c: str) -> Column:
         return F.regexp_extract(F.col(c), EXPORTED_INTEGER, 1).try_cast("long")
 
+    bad = F.lit(False)
+    for c in NUMERIC_TEXT_COLUMNS:  # no number, or one too large for the column
+        bad = bad | (F.col(c).isNotNull() & number(c).isNull())
+    refused = landed.filter(bad).select(
+        "export_file", "line_no", F.lit("non_numeric").alias("reason")
+    )
     typed = landed.filter(~bad).select(
         "export_file",
         "line_no",

@@ -52,12 +52,12 @@ class StreamLayout:
 def read_source_stream(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of source ``name`` in ``folder`` (``name*.parquet``), oldest file first."""
+    """Stream source ``name`` in ``folder``, oldest file first: ``name*.parquet``, files or folders of part files."""
     schema = {"tickets": RAW_TICKETS, "agents": RAW_AGENTS}[name]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _ensure_initial(store: incremental.StateStore, spark: SparkSession, raw_t: DataFrame, raw_a: DataFrame) -> None:
