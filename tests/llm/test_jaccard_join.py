@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.samples import documents, odd_texts
@@ -50,6 +51,17 @@ def test_groups_equal_brute_force(spark, seed, monkeypatch):
     assert got == brute_groups(texts)
 
 
+def test_sketches_never_overstate_the_difference():
+    rng = random.Random(4)
+    for n in (1, 40, 300, 5000):
+        x = {rng.getrandbits(63) for _ in range(n)}
+        for m in (0, 1, n // 10, n):
+            y = set(list(x)[m:]) | {rng.getrandbits(63) for _ in range(m * 2)}
+            a, b = (jaccard_join.sketch(np.array(sorted(z), np.int64)).tobytes() for z in (x, y))
+            assert jaccard_join.least_difference(a, b) <= len(x ^ y)
+            assert m != n // 10 or jaccard_join.least_difference(a, b) >= len(x ^ y) // 2
+
+
 def test_tables_without_links(spark):
     assert jaccard_join.group_similar(documents(spark, [])).count() == 0
     assert {r.component_id for r in jaccard_join.group_similar(documents(spark, [None, "a", "b"])).collect()} == {0, 3, 6}

@@ -9,6 +9,11 @@ candidates to compare cost least.
 Only who belongs together is asked for, not every pair. Documents are therefore
 first compared with one central document for each prefix token, and all pairs of
 candidates only where a token still joins different groups.
+
+Every set also has a sketch: a bitmap in which each shingle flips one bit. Two
+sets differ in at least as many shingles as their sketches differ in bits, so
+candidates whose sketches differ too much are dropped before any text is read
+again, and no similar pair is lost.
 """
 
 from __future__ import annotations
@@ -31,6 +36,8 @@ FREQUENT = 100_000
 COUNTED_TOGETHER = 4_000_000
 #: Document ids that are sent to every task rather than shuffled (16 MB).
 SENT_IDS = 1_000_000
+#: Bits of the short sketch that travels with the places of a shingle.
+SHORT_BITS = 256
 #: Largest k, and the cost of comparing two documents against that of looking up a token.
 MOST_SHARED, COMPARE_COST = 4, 20
 
@@ -104,6 +111,25 @@ def prefix(tokens: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent:
     return tokens[order[: n - least + k]], k
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """A bitmap with about one bit a token, a power of two and at least SHORT_BITS; each token flips one bit."""
+    bits = max(SHORT_BITS, 1 << max(0, len(tokens) - 1).bit_length())
+    flips = np.bincount(tokens & (bits - 1), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8), bitorder="little")
+
+
+def folded(bitmap: np.ndarray, size: int) -> np.ndarray:
+    """The sketch of ``size`` bytes, a power of two, that the same tokens have."""
+    return np.bitwise_xor.reduce(bitmap.reshape(-1, size))
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """Shingles that are surely in only one of the sets with these sketches."""
+    size = min(len(x), len(y))
+    a, b = (folded(np.frombuffer(z, np.uint8), size) for z in (x, y))
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _similar(shared: Column, n: Column, m: Column, percent: int) -> Column:
     return 100 * shared >= percent * (n + m - shared)
 
@@ -121,7 +147,7 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
         import xxhash
 
         for part in texts:
-            n, same, front, k = [], [], [], []
+            n, same, front, k, bits, short = [], [], [], [], [], []
             for text in part.to_pylist():
                 tokens = shingles(text, words)
                 chosen, shared = prefix(tokens, frequent, percent) if len(tokens) else (tokens, 0)
@@ -129,12 +155,21 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
                 same.append(xxhash.xxh3_128_digest(tokens.tobytes()))
                 front.append(chosen)
                 k.append(shared)
+                bitmap = sketch(tokens)
+                bits.append(bitmap.tobytes())
+                # Short sketches of large sets can't differ enough to tell them apart.
+                telling = 2 * len(tokens) * (100 - percent) < SHORT_BITS // 2 * (100 + percent)
+                short.append(folded(bitmap, SHORT_BITS // 8).view(np.int64) if telling else None)
+            longs = pa.list_(pa.int64())
             yield pa.StructArray.from_arrays(
-                [pa.array(n, pa.int32()), pa.array(same, pa.binary()), pa.array(front, pa.list_(pa.int64())), pa.array(k, pa.int32())],
-                ["n", "same", "front", "k"],
+                [pa.array(n, pa.int32()), pa.array(same, pa.binary()), pa.array(front, longs), pa.array(k, pa.int32()),
+                 pa.array(bits, pa.binary()), pa.array(short, longs)],
+                ["n", "same", "front", "k", "bits", "short"],
             )
 
-    described = F.arrow_udf(describe, "struct<n:int,same:binary,front:array<bigint>,k:int>")
+    described = F.arrow_udf(
+        describe, "struct<n:int,same:binary,front:array<bigint>,k:int,bits:binary,short:array<bigint>>"
+    )
     sets = written(docs.select("doc_id", described("text").alias("s")).select("doc_id", "s.*"), "prefixes")
     # Equal sets are one node: the smallest id stands for them.
     full = sets.filter("n > 0 AND doc_id IS NOT NULL")
@@ -146,15 +181,13 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     postings = fronts.select("node", "n", "k", F.posexplode("front").alias("pos", "token")).select(
         "token", "node", place.alias("place")
     )
-    shared = postings.groupBy("token").agg(F.min("place").alias("least"), F.count("*").alias("count")).filter("count > 1")
-    postings = written(
-        postings.join(shared.select("token", "least"), "token").select(
-            "token", "node", "place", "least", F.shiftright("place", 36).alias("pos"),
-            F.shiftright("place", 4).bitwiseAND((1 << 32) - 1).alias("n"), F.col("place").bitwiseAND(15).alias("k"),
-        ), "postings",
+    shared = postings.groupBy("token").count().filter("count > 1").select("token")
+    postings = written(postings.join(shared, "token"), "postings").select(
+        "token", "node", "place", F.shiftright("place", 36).alias("pos"),
+        F.shiftright("place", 4).bitwiseAND((1 << 32) - 1).alias("n"), F.col("place").bitwiseAND(15).alias("k"),
     )
-    central = postings.filter("place = least").groupBy("token").agg(
-        *(F.min(x).alias(f"c_{x}") for x in ("node", "pos", "n", "k"))  # equal places have equal pos, n and k
+    central = postings.groupBy("token").agg(F.min(F.struct("place", "node", "pos", "n", "k")).alias("c")).select(
+        "token", *(F.col(f"c.{x}").alias(f"c_{x}") for x in ("node", "pos", "n", "k"))
     )
 
     @F.arrow_udf("array<bigint>")
@@ -167,8 +200,19 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
         spare = F.least(k, other_k) - 1 - overlap
         return (n - pos + spare >= 0) & (m - other_pos + spare >= 0)
 
+    @F.arrow_udf("bigint")
+    def difference(x: pa.Array, y: pa.Array) -> pa.Array:
+        return pa.array([least_difference(a, b) for a, b in zip(x.to_pylist(), y.to_pylist())], pa.int64())
+
+    def small_enough(difference: Column, n: Column, m: Column) -> Column:
+        return difference * (100 + percent) <= (n + m) * (100 - percent)
+
     def links(pairs: DataFrame) -> DataFrame:
-        pairs = written(pairs, "pairs")
+        a, b = (full.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+        near = pairs.join(a, "a").join(b, "b").filter(
+            small_enough(difference("bits_a", "bits_b"), F.col("n_a"), F.col("n_b"))
+        )
+        pairs = written(near.select("a", "b").distinct(), "pairs")
         ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
         ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids.hint("shuffle_hash")
         contents = written(docs.join(ids, "doc_id").select("doc_id", all_shingles("text").alias("tokens")), "contents")
@@ -192,13 +236,18 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
         "token", "node", "n", "pos", "k", F.coalesce("component", "node").alias("component")
     )
     open_tokens = grouped.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    rest = written(grouped.join(open_tokens.select("token"), "token"), "postings")
+    short = full.select(F.col("doc_id").alias("node"), "short")
+    rest = written(grouped.join(open_tokens.select("token"), "token").join(short, "node"), "postings")
     p, q = rest.alias("p"), rest.alias("q")
+    bits_apart = sum(
+        F.bit_count(F.col("p.short")[i].bitwiseXOR(F.col("q.short")[i])) for i in range(SHORT_BITS // 64)
+    )
     met = p.join(
         q,
         (F.col("p.token") == F.col("q.token")) & (F.col("p.node") < F.col("q.node"))
         & (F.col("p.component") != F.col("q.component"))
-        & could_be_similar(*(F.col(x) for x in ("p.n", "p.pos", "p.k", "q.n", "q.pos", "q.k"))),
+        & could_be_similar(*(F.col(x) for x in ("p.n", "p.pos", "p.k", "q.n", "q.pos", "q.k")))
+        & F.coalesce(small_enough(bits_apart, F.col("p.n"), F.col("q.n")), F.lit(True)),
     )
     pairs = (
         met.groupBy(F.col("p.node").alias("a"), F.col("q.node").alias("b"))
