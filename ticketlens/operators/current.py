@@ -40,6 +40,13 @@ def current_tickets(stg_tickets: DataFrame) -> DataFrame:
     return latest.withColumn("is_resolved", F.col("resolution_days").isNotNull()).select(*CURRENT_TICKET_COLUMNS)
 
 
+def current_ticket_columns(stg_tickets: DataFrame, columns: list[str]) -> DataFrame:
+    """Some staged columns of every current ticket; only these, the id and the stamp are shuffled."""
+    keys = ["ticket_id", "source_load_timestamp"]
+    rest = [c for c in columns if c not in keys]
+    return latest_by_key(stg_tickets, "ticket_id", keys + rest, count_versions=False).select(*columns)
+
+
 def current_agents(stg_agents: DataFrame) -> DataFrame:
     """One current row per agent id."""
     return latest_by_key(stg_agents, "agent_id", STAGED_AGENT_COLUMNS, count_versions=False).select(

@@ -9,10 +9,17 @@ low-cardinality key such as severity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.calendar import closure_date, month_start, week_start, weeks_between
+from ticketlens.functions.labels import (
+    priority_code,
+    priority_display,
+    priority_tier,
+    severity_display,
+    severity_tier,
+)
 from ticketlens.functions.rates import rounded_mean
 
 SLA_TARGET_DAYS = 3
@@ -30,7 +37,39 @@ def _with_severity(counts: DataFrame, sev: DataFrame) -> DataFrame:
     return counts.join(sev, counts["severity_level"] == sev["sort_key"], "left")
 
 
+def _each_label(counts: DataFrame, level: str, label: str) -> DataFrame:
+    """Repeat each count for every label seen with its level, as a join to the dimension would.
+
+    ``counts`` is grouped by level and label and covers all current tickets, so
+    the dimension's pairs are in it. A count without a level has no label.
+    """
+    labels = F.collect_set(F.struct(label)).over(Window.partitionBy(level))
+    none = F.array(F.struct(F.lit(None).cast("string").alias(label)))
+    every = counts.withColumn("_labels", labels)
+    each = every.withColumn("_of", F.explode(F.when(F.col(level).isNotNull(), F.col("_labels")).otherwise(none)))
+    return each.withColumn(label, F.col(f"_of.{label}")).drop("_of", "_labels")
+
+
 # ---------------------------------------------------------------- ticket mix
+def ticket_mix_alone(current: DataFrame) -> DataFrame:
+    """The same rows as ``ticket_mix``, from the tickets alone in one pass."""
+    counts = current.groupBy(
+        "severity_level", "severity_label", "priority_level", "priority_label",
+        F.col("resolution_days").isNotNull().alias("is_resolved"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    each = _each_label(_each_label(counts, "severity_level", "severity_label"), "priority_level", "priority_label")
+    return each.groupBy(
+        severity_display(F.col("severity_label")).alias("severity"),
+        severity_tier(F.col("severity_level")).alias("severity_tier"),
+        F.col("severity_level").alias("severity_sort"),
+        priority_display(F.col("priority_label")).alias("priority"),
+        priority_code(F.col("priority_level")).alias("priority_code"),
+        priority_tier(F.col("priority_level")).alias("priority_tier"),
+        F.col("priority_level").alias("priority_sort"),
+        "is_resolved",
+    ).agg(F.sum("n").cast("long").alias("ticket_count"))
+
+
 def ticket_mix_level_counts(current: DataFrame) -> DataFrame:
     """Ticket counts by severity level and label, priority level and label, resolved flag."""
     return current.groupBy(
@@ -179,6 +218,50 @@ def sla_compliance(current: DataFrame, sev: DataFrame, target_days: int = SLA_TA
     return sla_compliance_from_counts(sla_level_counts(current, target_days), sev, target_days)
 
 
+def _resolved_by_severity(current: DataFrame, keys: list, measures: dict) -> DataFrame:
+    """Sums over resolved tickets by ``keys`` and severity, with the labels of all current tickets."""
+    counts = current.groupBy(*keys, "severity_level", "severity_label").agg(
+        F.count("resolution_days").alias("_resolved"), *(F.count_if(test).alias(name) for name, test in measures.items())
+    )
+    each = _each_label(counts, "severity_level", "severity_label").filter("_resolved > 0")
+    names = [c for c in counts.columns if c not in {"severity_level", "severity_label", "_resolved", *measures}]
+    return each.groupBy(
+        *names,
+        severity_display(F.col("severity_label")).alias("severity"),
+        severity_tier(F.col("severity_level")).alias("severity_tier"),
+        F.col("severity_level").alias("severity_sort"),
+    ).agg(*(F.sum(name).cast("long").alias(name) for name in measures))
+
+
+def sla_compliance_alone(current: DataFrame, target_days: int = SLA_TARGET_DAYS) -> DataFrame:
+    """The same rows as ``sla_compliance``, from the tickets alone in one pass."""
+    days = F.col("resolution_days")
+    sums = _resolved_by_severity(
+        current,
+        [month_start(F.col("ticket_date")).alias("month_start"), "issue_type", "request_category"],
+        {
+            "resolved_ticket_count": days.isNotNull(),
+            "tickets_within_sla": days <= target_days,
+            "tickets_breached_sla": days > target_days,
+        },
+    )
+    return sums.select(
+        "month_start", "issue_type", "request_category", "severity", "severity_tier", "severity_sort",
+        F.lit(target_days).cast("int").alias("sla_target_days"),
+        "resolved_ticket_count", "tickets_within_sla", "tickets_breached_sla",
+    )
+
+
+def first_week_resolution_alone(current: DataFrame, window_days: int = FIRST_WEEK_DAYS) -> DataFrame:
+    """The same rows as ``first_week_resolution``, from the tickets alone in one pass."""
+    days = F.col("resolution_days")
+    return _resolved_by_severity(
+        current,
+        [month_start(F.col("ticket_date")).alias("month_start"), "request_category"],
+        {"total_resolved": days.isNotNull(), "resolved_within_7_days": days <= window_days},
+    )
+
+
 # -------------------------------------------------------------------- CSAT
 def csat_counts(current: DataFrame, promoter_min: int = PROMOTER_MIN, detractor_max: int = DETRACTOR_MAX) -> DataFrame:
     """Responses, points, promoters and detractors per category (open or resolved)."""

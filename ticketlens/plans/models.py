@@ -66,6 +66,12 @@ class Models:
             self._current_tickets = current.current_tickets(self.stg_tickets)
         return self._current_tickets
 
+    def tickets_with(self, *columns: str) -> DataFrame:
+        """These columns of the current tickets, merged without the others unless the table is there already."""
+        if self._current_tickets is None:
+            return current.current_ticket_columns(self.stg_tickets, list(columns))
+        return self._current_tickets.select(*columns)
+
     @property
     def current_agents(self) -> DataFrame:
         if self._current_agents is None:
@@ -97,39 +103,48 @@ class Models:
 
     @cached_property
     def int_date_spine(self) -> DataFrame:
-        return dims.week_spine(self.current_tickets)
+        return dims.week_spine(self.tickets_with("ticket_date", "resolution_days"))
 
     @cached_property
     def dim_severity(self) -> DataFrame:
-        return dims.severity_dim(self.current_tickets)
+        return dims.severity_dim(self.tickets_with("severity_level", "severity_label"))
 
     @cached_property
     def dim_priority(self) -> DataFrame:
-        return dims.priority_dim(self.current_tickets)
+        return dims.priority_dim(self.tickets_with("priority_level", "priority_label"))
 
     @cached_property
     def mart_ticket_mix(self) -> DataFrame:
-        return marts.ticket_mix(self.current_tickets, self.dim_severity, self.dim_priority)
+        return marts.ticket_mix_alone(
+            self.tickets_with("severity_level", "severity_label", "priority_level", "priority_label", "resolution_days")
+        )
 
     @cached_property
     def mart_agent_throughput(self) -> DataFrame:
-        return marts.agent_throughput(self.current_tickets, self.current_agents, self.int_date_spine)
+        tickets = self.tickets_with("agent_id", "ticket_date", "resolution_days")
+        return marts.agent_throughput(tickets, self.current_agents, self.int_date_spine)
 
     @cached_property
     def mart_resolution_time(self) -> DataFrame:
-        return marts.resolution_time(self.current_tickets)
+        return marts.resolution_time(self.tickets_with("issue_type", "request_category", "resolution_days"))
 
     @cached_property
     def mart_sla_compliance(self) -> DataFrame:
-        return marts.sla_compliance(self.current_tickets, self.dim_severity)
+        return marts.sla_compliance_alone(
+            self.tickets_with(
+                "ticket_date", "issue_type", "request_category", "severity_level", "severity_label", "resolution_days"
+            )
+        )
 
     @cached_property
     def mart_csat_by_category(self) -> DataFrame:
-        return marts.csat_by_category(self.current_tickets)
+        return marts.csat_by_category(self.tickets_with("request_category", "satisfaction_rate"))
 
     @cached_property
     def mart_first_week_resolution_rate(self) -> DataFrame:
-        return marts.first_week_resolution(self.current_tickets, self.dim_severity)
+        return marts.first_week_resolution_alone(
+            self.tickets_with("ticket_date", "request_category", "severity_level", "severity_label", "resolution_days")
+        )
 
     def model(self, name: str) -> DataFrame:
         if name not in MODEL_NAMES:
