@@ -235,22 +235,27 @@ def group_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -
     grouped = postings.join(group, "node", "left").select(
         "token", "node", "n", "pos", "k", F.coalesce("component", "node").alias("component")
     )
-    open_tokens = grouped.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
+    # Members of a token's largest group meet only the others, never one another.
+    open_tokens = (
+        grouped.groupBy("token", "component").count().groupBy("token")
+        .agg(F.count("*").alias("groups"), F.max(F.struct("count", "component")).alias("l"))
+        .filter("groups > 1").select("token", F.col("l.component").alias("largest"))
+    )
     short = full.select(F.col("doc_id").alias("node"), "short")
-    rest = written(grouped.join(open_tokens.select("token"), "token").join(short, "node"), "postings")
-    p, q = rest.alias("p"), rest.alias("q")
+    rest = written(grouped.join(open_tokens, "token").join(short, "node"), "postings")
+    p, q = rest.alias("p"), rest.filter("component <> largest").alias("q")
     bits_apart = sum(
         F.bit_count(F.col("p.short")[i].bitwiseXOR(F.col("q.short")[i])) for i in range(SHORT_BITS // 64)
     )
     met = p.join(
         q,
-        (F.col("p.token") == F.col("q.token")) & (F.col("p.node") < F.col("q.node"))
-        & (F.col("p.component") != F.col("q.component"))
+        (F.col("p.token") == F.col("q.token")) & (F.col("p.component") != F.col("q.component"))
+        & ((F.col("p.component") == F.col("p.largest")) | (F.col("p.node") < F.col("q.node")))
         & could_be_similar(*(F.col(x) for x in ("p.n", "p.pos", "p.k", "q.n", "q.pos", "q.k")))
         & F.coalesce(small_enough(bits_apart, F.col("p.n"), F.col("q.n")), F.lit(True)),
     )
     pairs = (
-        met.groupBy(F.col("p.node").alias("a"), F.col("q.node").alias("b"))
+        met.groupBy(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b"))
         .agg(F.count("*").alias("shared"), F.first(F.least("p.k", "q.k")).alias("k")).filter("shared >= k").select("a", "b")
     )
     group = components(first.unionByName(links(pairs)))
