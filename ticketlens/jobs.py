@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ticketlens.operators import agents, analysis, current, preview, profiling, quality, reports, staging
 from ticketlens.plans import incremental, refresh
 from ticketlens.plans.models import MODEL_NAMES, Models
-from ticketlens.session import new_work_dir
+from ticketlens.session import home, lasting_dir, new_work_dir
 from ticketlens.sources import catalog, sheet_export
 from ticketlens.streaming import maintain
 from ticketlens.sources.raw import raw_agents, raw_tickets, sheet_export_lines, sla_targets
@@ -35,21 +35,40 @@ def _shared(spark: SparkSession, folder: str) -> Models:
     return Models.from_folder(spark, folder).materialize_current()
 
 
+def _layout(spark: SparkSession) -> refresh.Layout:
+    """Where tables are published: below the session's home, else in a folder and databases of this run."""
+    folder = home(spark)
+    if folder:
+        return refresh.Layout(folder)
+    base = new_work_dir(spark, "published")
+    run = base.rsplit("-", 1)[-1]
+    return refresh.Layout(base, stage_db=f"helpdesk_stage_{run}", marts_db=f"helpdesk_marts_{run}")
+
+
+def _published(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Model ``name``, written as a table in place of the previous one."""
+    return refresh.publish_model(name, _models(spark, folder).model(name), _layout(spark))
+
+
 # ------------------------------------------------------------------ models
 def stg_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).stg_tickets
+    staged = _models(spark, folder).stg_tickets
+    catalog.publish_view(staged, "stg_tickets")
+    return staged
 
 
 def stg_agents(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).stg_agents
+    staged = _models(spark, folder).stg_agents
+    catalog.publish_view(staged, "stg_agents")
+    return staged
 
 
 def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).staging_rejects
+    return _published(spark, folder, "staging_rejects")
 
 
 def current_tickets(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).current_tickets
+    return _published(spark, folder, "current_tickets")
 
 
 def current_agents(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,11 +76,11 @@ def current_agents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_severity(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).dim_severity
+    return _published(spark, folder, "dim_severity")
 
 
 def dim_priority(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).dim_priority
+    return _published(spark, folder, "dim_priority")
 
 
 def int_date_spine(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,27 +88,27 @@ def int_date_spine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_ticket_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).mart_ticket_mix
+    return _published(spark, folder, "mart_ticket_mix")
 
 
 def mart_agent_throughput(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).mart_agent_throughput
+    return _published(spark, folder, "mart_agent_throughput")
 
 
 def mart_resolution_time(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).mart_resolution_time
+    return _published(spark, folder, "mart_resolution_time")
 
 
 def mart_sla_compliance(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).mart_sla_compliance
+    return _published(spark, folder, "mart_sla_compliance")
 
 
 def mart_csat_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).mart_csat_by_category
+    return _published(spark, folder, "mart_csat_by_category")
 
 
 def mart_first_week_resolution_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return _models(spark, folder).mart_first_week_resolution_rate
+    return _published(spark, folder, "mart_first_week_resolution_rate")
 
 
 # ----------------------------------------------------------------- reports
@@ -344,20 +363,14 @@ def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------- publishing and refresh
-def _layout(spark: SparkSession, purpose: str) -> "refresh.Layout":
-    base = new_work_dir(spark, purpose)
-    suffix = base.rsplit("-", 1)[-1]
-    return refresh.Layout(base, stage_db=f"helpdesk_stage_{suffix}", marts_db=f"helpdesk_marts_{suffix}")
-
-
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild and publish all models into a fresh location; returns (model, row_count)."""
-    return refresh.full_refresh(raw_tickets(spark, folder), raw_agents(spark, folder), _layout(spark, "full-refresh"))
+    """Rebuild and publish all models in place of earlier ones; returns (model, row_count)."""
+    return refresh.full_refresh(raw_tickets(spark, folder), raw_agents(spark, folder), _layout(spark))
 
 
 def table_docs(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all models, then list the stored description of every table and column."""
-    layout = _layout(spark, "table-docs")
+    layout = _layout(spark)
     refresh.publish_models(Models.from_folder(spark, folder), layout)
     return catalog.list_docs(spark, [layout.stage_db, layout.marts_db])
 
@@ -370,17 +383,25 @@ def mart_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------- spreadsheet exports
 def ingest_sheet_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export lines landed as raw-ticket text rows (malformed lines are quarantined)."""
-    landed, _ = sheet_export.parse_exports(sheet_export_lines(spark, folder))
-    return landed
+    """Land export lines as raw-ticket text rows and quarantine malformed lines; returns the landed rows."""
+    return _land(spark, folder, lasting_dir(spark, "sheet-exports"))
+
+
+def _land(spark: SparkSession, folder: str, base: str) -> DataFrame:
+    return sheet_export.land_exports(sheet_export_lines(spark, folder), f"{base}/landed", f"{base}/malformed")
 
 
 def merge_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Current tickets after upserting the landed spreadsheet exports, newest version winning."""
-    landed, _ = sheet_export.parse_exports(sheet_export_lines(spark, folder))
-    typed, _ = sheet_export.typed_exports(landed)
+    """Land the spreadsheet exports and upsert them into the current ticket table, newest version winning.
+
+    Malformed and non-numeric lines are quarantined beside the landed rows.
+    """
+    base = lasting_dir(spark, "sheet-exports")
+    typed, refused = sheet_export.typed_exports(_land(spark, folder, base))
+    sheet_export.replace_files(refused, f"{base}/non_numeric")
     staged_exports = staging.stage_tickets(typed, extra=("export_file", "line_no"))
-    return current.current_with_exports(_models(spark, folder).stg_tickets, staged_exports)
+    merged = current.current_with_exports(_models(spark, folder).stg_tickets, staged_exports)
+    return refresh.publish_model("current_tickets", merged, _layout(spark))
 
 
 # ------------------------------------------------------ incremental refresh
@@ -388,8 +409,11 @@ INCREMENTAL_WATERMARK = dt.datetime(2024, 7, 1, 0, 0, 0)
 
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Build from rows loaded up to the watermark, then apply later loads batch by batch."""
-    store = incremental.StateStore(new_work_dir(spark, "incremental"))
+    """Build from rows loaded up to the watermark, then apply later loads batch by batch.
+
+    Below a home folder, the next run continues after the last committed batch.
+    """
+    store = incremental.StateStore(lasting_dir(spark, "incremental"))
     return incremental.incremental_refresh(
         raw_tickets(spark, folder), raw_agents(spark, folder), store, INCREMENTAL_WATERMARK
     )
@@ -397,7 +421,7 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------- streaming
 def _stream_layout(spark: SparkSession, purpose: str) -> maintain.StreamLayout:
-    return maintain.StreamLayout(new_work_dir(spark, purpose))
+    return maintain.StreamLayout(lasting_dir(spark, purpose))
 
 
 def stream_current_tickets(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,12 +432,26 @@ def stream_current_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_sla_compliance(spark: SparkSession, folder: str) -> DataFrame:
-    """The SLA mart maintained by a stream over the raw sync rows, superseded versions retracted."""
-    layout = _stream_layout(spark, "stream-sla")
-    maintain.run_available(maintain.start_ticket_stream(spark, maintain.read_source_stream(spark, folder, "tickets"), layout))
+    """The SLA mart maintained by a stream over the raw sync rows and published after each batch."""
+    layout, tables = _stream_layout(spark, "stream-sla"), _layout(spark)
+
+    def publish(session: SparkSession) -> None:
+        mart = maintain.models_now(session, layout)["mart_sla_compliance"]
+        refresh.publish_model("mart_sla_compliance", mart, tables)
+
+    source = maintain.read_source_stream(spark, folder, "tickets")
+    maintain.run_available(maintain.start_ticket_stream(spark, source, layout, after_batch=publish))
     return maintain.models_now(spark, layout)["mart_sla_compliance"]
 
 
+def stream_ticket_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Refused ticket rows, quarantined by a stream over the raw sync rows."""
+    layout = _stream_layout(spark, "stream-rejects")
+    source = maintain.read_source_stream(spark, folder, "tickets")
+    maintain.run_available([maintain.start_ticket_quarantine(source, layout)])
+    return maintain.quarantine(spark, layout, "tickets")
+
+
 def stream_agent_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """The dense agent x week throughput mart maintained from ticket and agent streams."""
     layout = _stream_layout(spark, "stream-throughput")

@@ -19,7 +19,6 @@ from ticketlens.operators import marts
 from ticketlens.plans.models import MODEL_NAMES, Models
 from ticketlens.sources.catalog import ensure_database, publish_table, publish_view
 
-STAGE_MODELS = ["staging_rejects", "current_tickets", "current_agents"]
 DIMENSION_MODELS = ["int_date_spine", "dim_severity", "dim_priority"]
 MART_MODELS = [
     "mart_ticket_mix",
@@ -43,15 +42,18 @@ class Layout:
         return f"{self.location.rstrip('/')}/{database}/{name}"
 
     def database_of(self, name: str) -> str:
-        return self.stage_db if name in STAGE_MODELS else self.marts_db
+        return self.marts_db if name in DIMENSION_MODELS + MART_MODELS else self.stage_db
+
+
+def publish_model(name: str, df: DataFrame, layout: Layout) -> DataFrame:
+    """Write one model as a table of its layer, in place of the previous one, and read it back."""
+    db = layout.database_of(name)
+    ensure_database(df.sparkSession, db, f"{layout.location.rstrip('/')}/{db}")
+    return publish_table(df, db, name, layout.path(db, name))
 
 
 def publish_models(models: Models, layout: Layout) -> dict[str, DataFrame]:
     """Publish all models; returns each published model as a DataFrame."""
-    spark = models.raw_tickets.sparkSession
-    for db in (layout.stage_db, layout.marts_db):
-        ensure_database(spark, db, f"{layout.location.rstrip('/')}/{db}")
-
     published: dict[str, DataFrame] = {}
     publish_view(models.stg_tickets, "stg_tickets")
     publish_view(models.stg_agents, "stg_agents")
@@ -59,8 +61,7 @@ def publish_models(models: Models, layout: Layout) -> dict[str, DataFrame]:
     published["stg_agents"] = models.stg_agents
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        db = layout.database_of(name)
-        published[name] = publish_table(df, db, name, layout.path(db, name))
+        published[name] = publish_model(name, df, layout)
         return published[name]
 
     write("staging_rejects", models.staging_rejects)

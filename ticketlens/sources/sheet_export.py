@@ -88,20 +88,21 @@ def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return landed, quarantine
 
 
-def land_exports(lines: DataFrame, landing_path: str, quarantine_path: str) -> None:
-    """Write landed rows and quarantined lines, partitioned by export file.
+def replace_files(df: DataFrame, path: str) -> None:
+    """Write rows partitioned by export file; only partitions of the files in ``df`` are replaced."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_file").parquet(path)
 
-    Partitions of the files being landed are replaced, so landing the same
-    files again adds nothing.
+
+def land_exports(lines: DataFrame, landing_path: str, quarantine_path: str) -> DataFrame:
+    """Write landed rows and quarantined lines by export file; returns the landed rows of these files.
+
+    Landing the same files again adds nothing.
     """
     landed, quarantine = parse_exports(lines)
-    for df, path in ((landed, landing_path), (quarantine, quarantine_path)):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("export_file")
-            .parquet(path)
-        )
+    replace_files(landed, landing_path)
+    replace_files(quarantine, quarantine_path)
+    stored = lines.sparkSession.read.schema(landed.schema).parquet(landing_path)
+    return stored.join(lines.select("export_file").distinct(), "export_file", "left_semi").select(landed.columns)
 
 
 def typed_exports(landed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -17,6 +17,7 @@ the shared checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,17 +72,29 @@ def _empty_raw(spark: SparkSession):
     return spark.createDataFrame([], RAW_TICKETS), spark.createDataFrame([], RAW_AGENTS)
 
 
-def start_ticket_stream(spark: SparkSession, raw_stream: DataFrame, layout: StreamLayout, available_now: bool = True):
-    """Start the two ticket queries (quarantine and versions); returns them."""
-    store = layout.tickets_state
-    _ensure_initial(store, spark, *_empty_raw(spark))
-
-    refused = staging.ticket_rejects(raw_stream)
-    q_rejects = (
-        refused.writeStream.format("parquet")
+def start_ticket_quarantine(raw_stream: DataFrame, layout: StreamLayout, available_now: bool = True):
+    """Start the query that appends refused ticket rows to the quarantine; returns it."""
+    writer = (
+        staging.ticket_rejects(raw_stream).writeStream.format("parquet")
         .option("path", f"{layout.quarantine}/tickets")
         .option("checkpointLocation", layout.checkpoint("ticket_rejects"))
     )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_ticket_stream(
+    spark: SparkSession,
+    raw_stream: DataFrame,
+    layout: StreamLayout,
+    available_now: bool = True,
+    after_batch: Callable[[SparkSession], object] | None = None,
+):
+    """Start the two ticket queries (quarantine and versions); returns them.
+
+    ``after_batch`` is called after each committed batch, for example to publish a mart.
+    """
+    store = layout.tickets_state
+    _ensure_initial(store, spark, *_empty_raw(spark))
     versions = staging.stage_tickets(raw_stream).filter(F.col("ticket_id").isNotNull())
     versions = versions.dropDuplicates(["ticket_id", "source_load_timestamp"])
 
@@ -93,11 +106,13 @@ def start_ticket_stream(spark: SparkSession, raw_stream: DataFrame, layout: Stre
         rows = store.write(version, "batch_rows", batch)
         incremental.apply_ticket_versions(store, version, prev, rows)
         store.commit(batch.sparkSession, version, {"batch": batch_id})
+        if after_batch:
+            after_batch(batch.sparkSession)
 
     q_versions = versions.writeStream.foreachBatch(apply).option("checkpointLocation", layout.checkpoint("ticket_versions"))
     if available_now:
-        q_rejects, q_versions = q_rejects.trigger(availableNow=True), q_versions.trigger(availableNow=True)
-    return [q_rejects.start(), q_versions.start()]
+        q_versions = q_versions.trigger(availableNow=True)
+    return [start_ticket_quarantine(raw_stream, layout, available_now), q_versions.start()]
 
 
 def start_agent_stream(spark: SparkSession, raw_stream: DataFrame, layout: StreamLayout, available_now: bool = True):
