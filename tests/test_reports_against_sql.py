@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same
 from ticketlens import jobs
-from ticketlens.operators import agents, analysis, profiling, quality
+from ticketlens.operators import agents, analysis, history, outcomes, profiling, quality, reports
 from ticketlens.plans.models import over_models
 
 QUERY_SQL = {
@@ -45,6 +45,11 @@ QUERY_SQL = {
     "sla_compliance_by_severity_target": analysis.SLA_COMPLIANCE_BY_SEVERITY_TARGET_SQL,
     "ticket_facts": analysis.TICKET_FACTS_SQL,
     "mart_reconciliation": analysis.MART_RECONCILIATION_SQL,
+    "ticket_history": history.TICKET_HISTORY_SQL,
+    "sla_revision_history": history.SLA_REVISION_HISTORY_SQL,
+    "repeat_requests": outcomes.REPEAT_REQUESTS_SQL,
+    "time_to_resolve_curve": outcomes.TIME_TO_RESOLVE_CURVE_SQL,
+    "publish_dashboard": reports.DASHBOARD_SQL,
 }
 
 

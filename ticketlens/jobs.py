@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.operators import agents, analysis, current, preview, profiling, quality, reports, staging
+from ticketlens.operators import (
+    agents, analysis, current, history, outcomes, preview, profiling, quality, reports, staging
+)
 from ticketlens.plans import incremental, refresh
 from ticketlens.plans.models import MODEL_NAMES, Models
 from ticketlens.session import home, lasting_dir, new_work_dir
@@ -347,6 +349,27 @@ def ticket_facts(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.ticket_facts(m.current_tickets, m.current_agents)
 
 
+def ticket_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ticket version with the period in which it was current, written as a table."""
+    return refresh.publish_model("ticket_history", history.ticket_history(_models(spark, folder).stg_tickets), _layout(spark))
+
+
+def sla_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.sla_revision_history(_models(spark, folder).stg_tickets)
+
+
+def repeat_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.repeat_requests(
+        _models(spark, folder).tickets_with("employee_id", "request_category", "ticket_date", "resolution_days")
+    )
+
+
+def time_to_resolve_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return outcomes.time_to_resolve_curve(
+        _models(spark, folder).tickets_with("request_category", "ticket_date", "resolution_days")
+    )
+
+
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     m = _shared(spark, folder)
     return analysis.mart_reconciliation(
@@ -375,6 +398,11 @@ def table_docs(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.list_docs(spark, [layout.stage_db, layout.marts_db])
 
 
+def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all models and read the dashboard's headline figures from the published marts."""
+    return reports.dashboard(refresh.publish_models(_models(spark, folder), _layout(spark)))
+
+
 def mart_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Five rows of each mart by grain and both dimensions in full."""
     m = _models(spark, folder).materialize_current()

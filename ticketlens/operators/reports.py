@@ -8,6 +8,8 @@ windows so they keep working when a mart grows (for example many agents).
 
 from __future__ import annotations
 
+from functools import reduce
+
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
@@ -244,3 +246,52 @@ SELECT CAST(row_number() OVER (ORDER BY median_resolution_days DESC, issue_type
        issue_type, request_category, median_resolution_days, p75_resolution_days, p95_resolution_days
 FROM mart_resolution_time
 """
+
+
+def dashboard(marts: dict[str, DataFrame]) -> DataFrame:
+    """The headline figures of the published marts, one row per metric."""
+
+    def share(part: str, whole: str, scale: float = 1.0) -> Column:
+        return F.try_divide(scale * F.sum(part), F.sum(whole))
+
+    def figures(df: DataFrame, **metrics: Column) -> DataFrame:
+        rows = df.agg(*(value.cast("double").alias(name) for name, value in metrics.items()))
+        return rows.unpivot([], list(metrics), "metric", "value")
+
+    throughput = marts["mart_agent_throughput"]
+    weeks = throughput.agg(F.count_distinct("week_start")).scalar()
+    totals = throughput.groupBy("agent_id").agg(F.sum("tickets_resolved").alias("n"))
+    times = marts["mart_resolution_time"]
+    parts = [
+        figures(
+            times, resolved_tickets=F.coalesce(F.sum("tickets_resolved"), F.lit(0)),
+            slowest_median_days=F.max("median_resolution_days"),
+        ),
+        figures(
+            totals, agents=F.count("agent_id"), top_agent_weekly_avg=F.try_divide(F.max("n"), F.first(weeks)),
+            lowest_agent_weekly_avg=F.try_divide(F.min("n"), F.first(weeks)),
+        ),
+        figures(marts["mart_sla_compliance"], sla_pct=share("tickets_within_sla", "resolved_ticket_count", 100.0)),
+        figures(
+            marts["mart_first_week_resolution_rate"],
+            first_week_pct=share("resolved_within_7_days", "total_resolved", 100.0),
+        ),
+        figures(marts["mart_csat_by_category"], avg_csat=share("csat_points_sum", "responses")),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB), over the marts.
+DASHBOARD_SQL = """
+WITH agent_totals AS (SELECT agent_id, sum(tickets_resolved) AS n FROM mart_agent_throughput GROUP BY agent_id),
+weeks AS (SELECT count(DISTINCT week_start) AS weeks FROM mart_agent_throughput)
+SELECT 'resolved_tickets' AS metric, coalesce(sum(tickets_resolved), 0)::DOUBLE AS value FROM mart_resolution_time
+UNION ALL SELECT 'slowest_median_days', max(median_resolution_days)::DOUBLE FROM mart_resolution_time
+UNION ALL SELECT 'agents', count(agent_id)::DOUBLE FROM agent_totals
+UNION ALL SELECT 'top_agent_weekly_avg', max(n)::DOUBLE / any_value(weeks) FROM agent_totals, weeks
+UNION ALL SELECT 'lowest_agent_weekly_avg', min(n)::DOUBLE / any_value(weeks) FROM agent_totals, weeks
+UNION ALL SELECT 'sla_pct', 100.0 * sum(tickets_within_sla) / sum(resolved_ticket_count) FROM mart_sla_compliance
+UNION ALL SELECT 'first_week_pct', 100.0 * sum(resolved_within_7_days) / sum(total_resolved)
+FROM mart_first_week_resolution_rate
+UNION ALL SELECT 'avg_csat', sum(csat_points_sum)::DOUBLE / sum(responses) FROM mart_csat_by_category
+"""
