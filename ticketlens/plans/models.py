@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.operators import current, dims, marts, staging
-from ticketlens.session import new_work_dir
+from ticketlens.session import lasting_dir
 from ticketlens.sources.raw import raw_agents, raw_tickets
 
 # Model names in build order.
@@ -79,16 +79,17 @@ class Models:
         return self._current_agents
 
     def materialize_current(self) -> "Models":
-        """Write the current-state tables once to the shared checkpoint folder and read them back.
+        """Write the current-state tables once to a shared folder and read them back.
 
         Later models then read the stored rows instead of re-running the
         staging and merge plans once per branch, and a lost executor recomputes
-        from those files rather than from the raw sources.
+        from those files rather than from the raw sources. Below a home folder
+        the tables of the last run are replaced.
         """
         spark = self.raw_tickets.sparkSession
-        base = new_work_dir(spark, "current-state")
-        self.current_tickets.write.parquet(f"{base}/current_tickets")
-        self.current_agents.write.parquet(f"{base}/current_agents")
+        base = lasting_dir(spark, "current-state")
+        self.current_tickets.write.mode("overwrite").parquet(f"{base}/current_tickets")
+        self.current_agents.write.mode("overwrite").parquet(f"{base}/current_agents")
         return self.use_current(
             spark.read.parquet(f"{base}/current_tickets"), spark.read.parquet(f"{base}/current_agents")
         )
