@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.llm import (
-    byte_bpe, exact_dedup, host_quality, jaccard_join, license_scan, packing, token_files, token_rollup, toxicity
+    byte_bpe, collocations, exact_dedup, host_quality, jaccard_join, license_scan, packing, shards, token_alignment,
+    token_files, token_rollup, toxicity,
 )
 from ticketlens.llm.tables import shared_folder
 from ticketlens.llm.tokens import read_ranks, read_vocabulary, tokenizer_folder
@@ -81,3 +82,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their runs of four words."""
     return jaccard_join.group_similar(documents(spark, folder))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.collocations(documents(spark, folder))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a SentencePiece model match in every document."""
+    vocabulary = read_vocabulary(f"{tokenizer_folder()}/byte_bpe_50k.json")
+    with open(f"{tokenizer_folder()}/piece_bpe_32k.model", "rb") as f:  # fixed size, read on the driver
+        model = f.read()
+    return token_alignment.align(documents(spark, folder), vocabulary, model, hashed=True).withColumnRenamed(
+        "groups", "groups_sha256"
+    )
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in 40 contiguous shards of nearly equal bytes."""
+    return shards.assign_shards(documents(spark, folder), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
