@@ -2,8 +2,8 @@
 
 Totals by source, language and tokenizer are sums over committed batches, so an
 insert adds, a delete subtracts and a revised document does both. A batch first
-writes its changes under a name of its own and then creates its commit record,
-which succeeds once: a repeated or interrupted batch never counts twice.
+writes its changes and its commit record under names of its own and then renames
+the record, which succeeds once: a batch counts whole or not at all, never twice.
 """
 
 from __future__ import annotations
@@ -71,14 +71,24 @@ class TokenRollup:
         attempt = f"{batch}-{uuid.uuid4().hex}"
         sums = signed.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         sums.write.parquet(f"{self.folder}/changes/{attempt}")
+        draft = self._path("drafts", attempt)
+        out = self._fs.create(draft, False)
+        out.write(bytearray(attempt.encode()))
+        out.close()
+        return self._rename(draft, self._path("commits", batch))
+
+    def _rename(self, draft, record) -> bool:
+        """Give a finished record its final name; False if another writer was first."""
+        self._fs.mkdirs(record.getParent())
+        fs = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        only_new = self.spark.sparkContext._gateway.new_array(fs.Options.Rename, 0)
+        files = fs.FileContext.getFileContext(self._fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
         try:
-            out = self._fs.create(self._path("commits", batch), False)
+            files.rename(draft, record, only_new)
         except Exception:
-            if self._fs.exists(self._path("commits", batch)):  # another writer was first
+            if self._fs.exists(draft) and self._fs.exists(record):
                 return False
             raise
-        out.write(bytearray(attempt.encode()))
-        out.close()
         return True
 
     def totals(self) -> DataFrame:
