@@ -41,3 +41,11 @@ def test_long_words(ranks):
 
 def test_empty_table(spark, ranks):
     assert byte_bpe.encode(documents(spark, []), ranks).count() == 0
+
+
+def test_very_long_text(ranks):
+    text = "One long text, with its 1234 words. " * 700_000  # 25 MB
+    coder = byte_bpe.Coder(ranks)
+    ids = coder.encode([text, "short"])
+    assert np.frombuffer(ids[0], "<u4").tolist() == rank_encoding(ranks).encode_ordinary(text)
+    assert coder.decode([b"", *ids]) == [b"", text.encode(), b"short"]

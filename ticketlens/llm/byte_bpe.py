@@ -43,6 +43,8 @@ FROM tokens JOIN vocabulary USING (id) GROUP BY document
 
 #: Longest word, in bytes, whose positions the recursive query can hold; longer ones are contracted in parts of a heap.
 LONGEST_WORD = 2000
+#: Ids that are decoded at once, whatever the length of their text.
+DECODED = 500_000
 
 
 class Coder:
@@ -130,10 +132,14 @@ class Coder:
 
     def decode(self, documents: list[bytes]) -> list[bytes]:
         ids = np.frombuffer(b"".join(documents), "<u4").astype(np.int64)
-        sizes = [len(d) // 4 for d in documents]
-        self._table("tokens", document=np.repeat(np.arange(len(sizes)), sizes), place=np.arange(len(ids)), id=ids)
-        found = {i: bytes.fromhex(text) for i, text in self.db.sql(DECODE_SQL).fetchall()}
-        return [found.get(i, b"") for i in range(len(sizes))]
+        owners = np.repeat(np.arange(len(documents)), [len(d) // 4 for d in documents])
+        found: list[list[bytes]] = [[] for _ in documents]
+        for a in range(0, len(ids), DECODED):
+            part = slice(a, a + DECODED)
+            self._table("tokens", document=owners[part], place=np.arange(len(ids[part])), id=ids[part])
+            for i, text in self.db.sql(DECODE_SQL).fetchall():
+                found[i].append(bytes.fromhex(text))
+        return [b"".join(parts) for parts in found]
 
 
 _coders: dict[int, Coder] = {}
