@@ -63,3 +63,16 @@ def test_landing_twice_adds_nothing(spark, data_root, tmp_path):
     first = spark.read.parquet(landing).count()
     sheet_export.land_exports(lines, landing, quarantine)
     assert spark.read.parquet(landing).count() == first > 0
+
+
+def test_a_corrected_file_clears_its_quarantine(spark, tmp_path):
+    landing, quarantine = str(tmp_path / "landed"), str(tmp_path / "malformed")
+    header = "ID Ticket,Agent ID"
+    # Made-up files: a.csv is corrected later, b.csv is not.
+    first = [("a.csv", 1, header), ("a.csv", 2, "HD1"), ("b.csv", 1, header), ("b.csv", 2, "HD2"), ("b.csv", 3, "HD3,1")]
+    sheet_export.land_exports(_lines(spark, first), landing, quarantine)
+    still = lambda: sorted(map(tuple, sheet_export.quarantined(spark, quarantine, landing).select("export_file", "line_no").collect()))
+    assert still() == [("a.csv", 2), ("b.csv", 2)]
+    again = sheet_export.land_exports(_lines(spark, [("a.csv", 1, header), ("a.csv", 2, "HD1,7")]), landing, quarantine)
+    assert [(r["export_file"], r["id_ticket"], r["agent_id"]) for r in again.collect()] == [("a.csv", "HD1", "7")]
+    assert still() == [("b.csv", 2)]

@@ -18,9 +18,10 @@ def test_each_check_kind_fails_on_dirty_rows(spark):
         ("D4", 1, "1/6/2016", "IT Request", "Hardware", "1 - Low", "2 - Normal", 4, -2),
         ("D5", 1, "1/6/2016", "IT Request", "Hardware", "1 - Low", "2 - Regular", 4, 1),
         ("D6", 1, "1/6/2016", "IT Request", "Hardware", "7 - Rush", "2 - Normal", 4, 1),
+        ("D7", 1, "1/6/2016", "IT Request", "Hardware", "1 - High", "2 - Normal", 4, 1),
     ]
-    raw_t = tickets_df(spark, dirty[:-7]).unionByName(
-        tickets_df(spark, dirty[-7:], load=LOAD + dt.timedelta(hours=6))
+    raw_t = tickets_df(spark, dirty[:-8]).unionByName(
+        tickets_df(spark, dirty[-8:], load=LOAD + dt.timedelta(hours=6))
     )
     agents = GOLDEN_AGENTS + [
         (4, "nodot@example.com", 1990, 1, 1, LOAD),
@@ -41,6 +42,7 @@ def test_each_check_kind_fails_on_dirty_rows(spark):
         ("current_agents", "date_of_birth", "agent_id"),
         ("dim_severity", "unique", "sort_key"),
         ("dim_priority", "not_null", "p_code"),
+        ("mart_ticket_mix", "unique", "severity,priority,is_resolved"),
         ("mart_sla_compliance", "not_null", "month_start"),
         ("mart_sla_compliance", "unique", "month_start,issue_type,request_category,severity_tier"),
         ("mart_first_week_resolution_rate", "not_null", "month_start"),
@@ -52,3 +54,20 @@ def test_each_check_kind_fails_on_dirty_rows(spark):
     # A numerator check does fail when pointed at the wrong pair of columns.
     swapped = quality.numerator_lte_denominator(m.mart_sla_compliance, "resolved_ticket_count", "tickets_within_sla")
     assert swapped.count() > 0
+
+
+def test_each_model_is_read_once_and_failures_equal_separate_checks(spark, data_root):
+    m = Models.from_folder(spark, f"{data_root}/odd").materialize_current()
+    models = {n: m.model(n) for n in MODEL_NAMES}
+    checks = quality.declared_checks()
+    report = quality.run_checks(models, checks).collect()
+    assert len(report) == len(checks)
+    failures = {(r["model"], r["check"], r["column_name"]): r["failures"] for r in report}
+    for c in checks:
+        if c.kind == "unique":
+            expected = quality.unique(models[c.model], *c.columns).count()
+        elif c.kind == "relationships":
+            expected = quality.relationships(models[c.model], c.columns[0], models[c.args["parent"]], c.args["field"]).count()
+        else:
+            continue
+        assert failures[(c.model, c.kind, ",".join(c.columns))] == expected, c

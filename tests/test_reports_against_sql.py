@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same
 from ticketlens import jobs
-from ticketlens.operators import agents, analysis, history, outcomes, profiling, quality, reports
+from ticketlens.operators import agents, analysis, drivers, history, outcomes, profiling, quality, reports, workload
 from ticketlens.plans.models import over_models
 
 QUERY_SQL = {
@@ -49,6 +49,9 @@ QUERY_SQL = {
     "sla_revision_history": history.SLA_REVISION_HISTORY_SQL,
     "repeat_requests": outcomes.REPEAT_REQUESTS_SQL,
     "time_to_resolve_curve": outcomes.TIME_TO_RESOLVE_CURVE_SQL,
+    "outcome_drivers": drivers.OUTCOME_DRIVERS_SQL,
+    "sla_change_drivers": drivers.SLA_CHANGE_DRIVERS_SQL,
+    "agent_peak_workload": workload.AGENT_PEAK_WORKLOAD_SQL,
     "publish_dashboard": reports.DASHBOARD_SQL,
 }
 

@@ -8,16 +8,17 @@ returns the DataFrame of one model, report or check, without collecting it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.operators import (
-    agents, analysis, current, history, outcomes, preview, profiling, quality, reports, staging
+    agents, analysis, current, drivers, history, outcomes, preview, profiling, quality, reports, staging, workload
 )
 from ticketlens.plans import incremental, refresh
 from ticketlens.plans.models import MODEL_NAMES, Models
-from ticketlens.session import home, lasting_dir, new_work_dir
+from ticketlens.session import home, lasting_dir, new_work_dir, stored
 from ticketlens.sources import catalog, sheet_export
 from ticketlens.streaming import maintain
 from ticketlens.sources.raw import raw_agents, raw_tickets, sheet_export_lines, sla_targets
@@ -370,6 +371,38 @@ def time_to_resolve_curve(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def outcome_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.outcome_drivers(
+        _models(spark, folder).tickets_with(
+            "issue_type", "request_category", "priority_level", "severity_level", "agent_id", "employee_id", "ticket_date",
+            "resolution_days", "satisfaction_rate",
+        )
+    )
+
+
+def sla_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.sla_change_drivers(
+        _models(spark, folder).tickets_with("request_category", "ticket_date", "resolution_days")
+    )
+
+
+def sla_breach_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Breach probability of every ticket opened in 2024, learned from the years before."""
+    columns = ["ticket_id", "ticket_date", "resolution_days", *drivers.RISK_KEYS]
+    return drivers.sla_breach_risk(stored(_models(spark, folder).tickets_with(*columns), "breach-risk"))
+
+
+def agent_peak_workload(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return workload.agent_peak_workload(m.tickets_with("agent_id", "ticket_date", "resolution_days"), m.current_agents)
+
+
+def intake_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected intake of the third quarter of 2024, from the rows that had been loaded when it began."""
+    known = raw_tickets(spark, folder).filter(F.col("_fivetran_synced") < F.lit(workload.FORECAST_START))
+    return workload.intake_forecast(Models(known, raw_agents(spark, folder)).tickets_with("request_category", "ticket_date"))
+
+
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     m = _shared(spark, folder)
     return analysis.mart_reconciliation(
@@ -415,8 +448,8 @@ def ingest_sheet_export(spark: SparkSession, folder: str) -> DataFrame:
     return _land(spark, folder, lasting_dir(spark, "sheet-exports"))
 
 
-def _land(spark: SparkSession, folder: str, base: str) -> DataFrame:
-    return sheet_export.land_exports(sheet_export_lines(spark, folder), f"{base}/landed", f"{base}/malformed")
+def _land(spark: SparkSession, folder: str, base: str, landing: str | None = None) -> DataFrame:
+    return sheet_export.land_exports(sheet_export_lines(spark, folder), f"{base}/landed", f"{base}/malformed", landing)
 
 
 def merge_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,9 +457,9 @@ def merge_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
 
     Malformed and non-numeric lines are quarantined beside the landed rows.
     """
-    base = lasting_dir(spark, "sheet-exports")
-    typed, refused = sheet_export.typed_exports(_land(spark, folder, base))
-    sheet_export.replace_files(refused, f"{base}/non_numeric")
+    base, landing = lasting_dir(spark, "sheet-exports"), uuid.uuid4().hex
+    typed, refused = sheet_export.typed_exports(_land(spark, folder, base, landing))
+    sheet_export.replace_files(refused, f"{base}/non_numeric", landing)
     staged_exports = staging.stage_tickets(typed, extra=("export_file", "line_no"))
     merged = current.current_with_exports(_models(spark, folder).stg_tickets, staged_exports)
     return refresh.publish_model("current_tickets", merged, _layout(spark))

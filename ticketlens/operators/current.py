@@ -1,11 +1,11 @@
 """Current state: merge synced versions into one row per ticket and per agent.
 
 The newest row by load stamp wins; arrival order never matters. Rows sharing a
-key and a stamp are copies, so exact repeats are first removed with a hash
-``distinct`` that combines copies map-side (a row landed a million times costs
-one row in the shuffle). The distinct versions are then shuffled once by key
-and ranked by stamp with a window; a key's window holds at most one row per
-distinct load stamp, which the sync schedule bounds.
+key and a stamp are copies. Where only the newest row is asked for, each task first
+keeps its own newest row per key, so that one shuffle moves no copies and no old
+versions. To count versions as well, a hash ``distinct`` first combines copies
+map-side (a row landed a million times costs one row in the shuffle); a key's
+window then holds at most one row per load stamp, which the sync schedule bounds.
 """
 
 from __future__ import annotations
@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from ticketlens.schemas import CURRENT_TICKET_COLUMNS, STAGED_AGENT_COLUMNS, STAGED_TICKET_COLUMNS
 
 
-def latest_by_key(staged: DataFrame, key: str, columns: list[str], count_versions: bool) -> DataFrame:
-    """One row per non-NULL ``key``: the row with the greatest load stamp.
+def latest_by_key(
+    staged: DataFrame, key: str, columns: list[str], count_versions: bool, order: tuple[str, ...] = ("source_load_timestamp",)
+) -> DataFrame:
+    """One row per non-NULL ``key``: the row that is greatest in ``order``, the load stamp unless given.
 
     With ``count_versions`` a ``version_count`` column holds the number of
-    distinct load stamps of the key.
+    distinct versions of the key in that order.
     """
-    versions = staged.select(*columns).filter(F.col(key).isNotNull()).distinct()
-    newest_first = Window.partitionBy(key).orderBy(F.desc("source_load_timestamp"))
+    versions = staged.select(*columns).filter(F.col(key).isNotNull())
+    if count_versions:
+        versions = versions.distinct()
+    newest_first = Window.partitionBy(key).orderBy(*map(F.desc, order))
     ranked = versions.withColumn("_rn", F.row_number().over(newest_first))
     out = list(columns)
     if count_versions:
@@ -97,14 +101,8 @@ def current_with_exports(stg_tickets: DataFrame, staged_exports: DataFrame) -> D
         *STAGED_TICKET_COLUMNS, F.lit(1).alias("_src"), F.col("export_file").alias("_file"), F.col("line_no").alias("_line")
     )
     rows = synced.unionByName(exported).filter(F.col("ticket_id").isNotNull())
-    rest = [c for c in STAGED_TICKET_COLUMNS if c not in ("ticket_id", "source_load_timestamp")]
-    grouped = rows.groupBy("ticket_id").agg(
-        F.max(F.struct("source_load_timestamp", "_src", "_file", "_line", *rest)).alias("_latest"),
-        F.count_distinct("source_load_timestamp", "_src", "_file", "_line").alias("version_count"),
-    )
-    out = grouped.select(
-        "ticket_id", *[F.col(f"_latest.{c}").alias(c) for c in STAGED_TICKET_COLUMNS if c != "ticket_id"], "version_count"
-    )
+    order = ["source_load_timestamp", "_src", "_file", "_line"]
+    out = latest_by_key(rows, "ticket_id", rows.columns, count_versions=True, order=order)
     return out.withColumn("is_resolved", F.col("resolution_days").isNotNull()).select(*CURRENT_TICKET_COLUMNS)
 
 

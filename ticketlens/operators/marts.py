@@ -21,6 +21,7 @@ from ticketlens.functions.labels import (
     severity_tier,
 )
 from ticketlens.functions.rates import rounded_mean
+from ticketlens.operators.dims import spine_from_bounds
 
 SLA_TARGET_DAYS = 3
 FIRST_WEEK_DAYS = 7
@@ -118,18 +119,35 @@ def closure_week_counts(current: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
+def agent_weeks(current: DataFrame) -> DataFrame:
+    """Tickets by agent and closure week (NULL: none), with their earliest open date.
+
+    The rows that both the week spine and the throughput need, from one pass over the tickets.
+    """
+    closed = closure_date(F.col("ticket_date"), F.col("resolution_days"))
+    return current.groupBy("agent_id", week_start(closed).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("ticket_date").alias("first_opened")
+    )
+
+
+def agent_throughput_from_weeks(weeks: DataFrame, agents: DataFrame) -> DataFrame:
+    """The same rows as ``agent_throughput``, from ``agent_weeks``."""
+    bounds = weeks.agg(week_start(F.min("first_opened")).alias("first_week"), F.max("week_start").alias("last_week"))
+    counts = weeks.filter("agent_id IS NOT NULL AND week_start IS NOT NULL").select("agent_id", "week_start", "n")
+    return agent_throughput_from_counts(counts, agents, spine_from_bounds(bounds))
+
+
 def agent_week_grid(agents: DataFrame, spine: DataFrame) -> DataFrame:
     """Every current agent for every spine week.
 
     Each agent row generates its own weeks from the spine bounds (a scalar
     subquery), so the grid is built without a join and stays partitioned by agent.
     """
-    first = spine.agg(F.min("week_start")).scalar()
-    last = spine.agg(F.max("week_start")).scalar()
+    ends = spine.agg(F.struct(F.min("week_start").alias("first"), F.max("week_start").alias("last"))).scalar()
     return agents.select(
         "agent_id",
         F.col("full_name").alias("agent_name"),
-        F.explode(weeks_between(first, last)).alias("week_start"),
+        F.explode(weeks_between(ends["first"], ends["last"])).alias("week_start"),
     )
 
 

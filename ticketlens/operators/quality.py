@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -336,61 +337,56 @@ def declared_checks(as_of: dt.date = DEFAULT_AS_OF, domain: str = COMPANY_EMAIL_
 REPORT_COLUMNS = ["model", "check", "column_name", "severity", "failures", "status"]
 
 
-def _report_row(check: Check, failures: Column) -> list[Column]:
-    status = (
-        F.when(failures == 0, F.lit("pass"))
-        .when(F.lit(check.severity) == "warn", F.lit("warn"))
-        .otherwise(F.lit("fail"))
-    )
-    return [
-        F.lit(check.model).alias("model"),
-        F.lit(check.kind).alias("check"),
-        F.lit(",".join(check.columns)).alias("column_name"),
-        F.lit(check.severity).alias("severity"),
-        failures.cast("long").alias("failures"),
-        status.alias("status"),
-    ]
+def _findings(check: Check, number: int) -> Column:
+    """What one row contributes to a check: its number and a key, or NULL for nothing.
+
+    Set checks need every complete key; row checks count their offending rows under one key.
+    """
+    if check.kind not in SET_KINDS:
+        return F.when(_row_predicate(check), F.struct(F.lit(number).alias("number"), F.array().cast("array<string>").alias("key")))
+    complete = reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in check.columns))
+    key = F.array(*(F.col(c).cast("string") for c in check.columns))
+    return F.when(complete, F.struct(F.lit(number).alias("number"), key.alias("key")))
 
 
 def run_checks(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     """Evaluate ``checks`` and return one report row per check.
 
-    Row-level checks of a model are counted in a single aggregation pass with
-    one ``count_if`` each; uniqueness and relationship checks are separate
-    small aggregations. Only the report rows (one per check) are produced.
+    Each model is read once, whatever the number of its checks: a row yields a key for
+    every grain and reference and a mark for every rule it breaks, and these are counted
+    together, map-side first. Relationships then look up their few different keys.
     """
-    parts: list[DataFrame] = []
-    by_model: dict[str, list[Check]] = {}
-    for c in checks:
-        if c.kind not in SET_KINDS:
-            by_model.setdefault(c.model, []).append(c)
-    for model, row_checks in by_model.items():
-        counts = models[model].agg(
-            *[F.count_if(_row_predicate(c)).alias(f"c{i}") for i, c in enumerate(row_checks)]
-        )
-        stacked = F.explode(
-            F.array(
-                *[
-                    F.struct(*_report_row(c, F.col(f"c{i}")))
-                    for i, c in enumerate(row_checks)
-                ]
-            )
-        )
-        parts.append(counts.select(stacked.alias("r")).select("r.*"))
-    for c in checks:
-        if c.kind == "unique":
-            offenders = unique(models[c.model], *c.columns)
-            failures = offenders.agg(F.count(F.lit(1)).alias("n"))
-        elif c.kind == "relationships":
-            offenders = relationships(models[c.model], c.columns[0], models[c.args["parent"]], c.args["field"])
-            failures = offenders.agg(F.count(F.lit(1)).alias("n"))
-        else:
-            continue
-        parts.append(failures.select(*_report_row(c, F.col("n"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*REPORT_COLUMNS)
+    spark = next(iter(models.values())).sparkSession
+    numbered = list(enumerate(checks))
+    groups, known = [], []
+    for model in dict.fromkeys(c.model for c in checks):
+        found = F.array_compact(F.array(*(_findings(c, i) for i, c in numbered if c.model == model)))
+        groups.append(models[model].select(F.inline(found)).groupBy("number", "key").agg(F.count(F.lit(1)).alias("n")))
+    for i, check in numbered:
+        if check.kind == "relationships":
+            parent = models[check.args["parent"]].select(F.col(check.args["field"]).cast("string").alias("id"))
+            known.append(parent.filter("id IS NOT NULL").distinct().select(F.lit(i).alias("number"), F.array("id").alias("key")))
+    counted = reduce(DataFrame.unionByName, groups)
+    if known:
+        matched = reduce(DataFrame.unionByName, known).withColumn("matched", F.lit(True))
+        counted = counted.join(matched, ["number", "key"], "left")
+    else:
+        counted = counted.withColumn("matched", F.lit(None).cast("boolean"))
+
+    rows = [(i, c.model, c.kind, ",".join(c.columns), c.severity) for i, c in numbered]
+    declared = spark.createDataFrame(rows, "number int, model string, check string, column_name string, severity string")
+    failures = (
+        F.when(F.col("check") == "unique", (F.col("n") > 1).cast("long"))
+        .when(F.col("check") == "relationships", F.when(F.col("matched").isNull(), F.col("n")))
+        .otherwise(F.col("n"))
+    )
+    report = declared.join(counted, "number", "left").groupBy("number", "model", "check", "column_name", "severity").agg(
+        F.coalesce(F.sum(failures), F.lit(0)).alias("failures")
+    )
+    status = (
+        F.when(F.col("failures") == 0, "pass").when(F.col("severity") == "warn", "warn").otherwise("fail").alias("status")
+    )
+    return report.select("model", "check", "column_name", "severity", "failures", status)
 
 
 # Reference SQL (DuckDB) of the named checks, over the models.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.rates import pct, ratio
 from ticketlens.functions.ranking import rank_by
+from ticketlens.session import stored
 
 
 def rate(
@@ -113,14 +114,19 @@ def ticket_mix_matrix(mix_mart: DataFrame) -> DataFrame:
     )
 
 
-def agent_ranking(throughput_mart: DataFrame) -> DataFrame:
-    """Per agent: total resolved, mean per spine week (zero weeks count) and rank by total."""
+def agent_totals(throughput_mart: DataFrame) -> DataFrame:
+    """Per agent: total resolved and mean per spine week (zero weeks count)."""
     per_agent = throughput_mart.groupBy("agent_id", "agent_name").agg(
         F.sum("tickets_resolved").cast("long").alias("tickets_resolved"),
         F.count(F.lit(1)).alias("_weeks"),
     )
-    per_agent = per_agent.withColumn("avg_per_week", ratio(F.col("tickets_resolved"), F.col("_weeks")))
-    ranked = rank_by(per_agent, [F.desc("tickets_resolved")], ["tickets_resolved"])
+    return per_agent.withColumn("avg_per_week", ratio(F.col("tickets_resolved"), F.col("_weeks"))).drop("_weeks")
+
+
+def agent_ranking(throughput_mart: DataFrame) -> DataFrame:
+    """Agents ranked by total resolved tickets; the totals are stored once, since ranking reads them several times."""
+    totals = stored(agent_totals(throughput_mart), "agent-totals")
+    ranked = rank_by(totals, [F.desc("tickets_resolved")], ["tickets_resolved"])
     return ranked.select("agent_id", "agent_name", "tickets_resolved", "avg_per_week", "rank")
 
 

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens.operators import current, dims, marts, staging
-from ticketlens.session import lasting_dir
+from ticketlens.session import stored
 from ticketlens.sources.raw import raw_agents, raw_tickets
 
 # Model names in build order.
@@ -83,15 +83,11 @@ class Models:
 
         Later models then read the stored rows instead of re-running the
         staging and merge plans once per branch, and a lost executor recomputes
-        from those files rather than from the raw sources. Below a home folder
-        the tables of the last run are replaced.
+        from those files rather than from the raw sources. Each run has files of
+        its own, so that results of earlier runs stay readable.
         """
-        spark = self.raw_tickets.sparkSession
-        base = lasting_dir(spark, "current-state")
-        self.current_tickets.write.mode("overwrite").parquet(f"{base}/current_tickets")
-        self.current_agents.write.mode("overwrite").parquet(f"{base}/current_agents")
         return self.use_current(
-            spark.read.parquet(f"{base}/current_tickets"), spark.read.parquet(f"{base}/current_agents")
+            stored(self.current_tickets, "current-tickets"), stored(self.current_agents, "current-agents")
         )
 
     def use_current(self, tickets: DataFrame, agents: DataFrame) -> "Models":
@@ -122,8 +118,9 @@ class Models:
 
     @cached_property
     def mart_agent_throughput(self) -> DataFrame:
-        tickets = self.tickets_with("agent_id", "ticket_date", "resolution_days")
-        return marts.agent_throughput(tickets, self.current_agents, self.int_date_spine)
+        # Small, and read for the weeks' bounds as well as for the counts.
+        weeks = stored(marts.agent_weeks(self.tickets_with("agent_id", "ticket_date", "resolution_days")), "agent-weeks")
+        return marts.agent_throughput_from_weeks(weeks, self.current_agents)
 
     @cached_property
     def mart_resolution_time(self) -> DataFrame:

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from ticketlens.operators import marts
+from ticketlens.operators import current, marts
 from ticketlens.plans.models import MODEL_NAMES, Models
 from ticketlens.sources.catalog import ensure_database, publish_table, publish_view
 
@@ -45,15 +46,20 @@ class Layout:
         return self.marts_db if name in DIMENSION_MODELS + MART_MODELS else self.stage_db
 
 
-def publish_model(name: str, df: DataFrame, layout: Layout) -> DataFrame:
+def publish_model(name: str, df: DataFrame, layout: Layout, row_counts: dict[str, int] | None = None) -> DataFrame:
     """Write one model as a table of its layer, in place of the previous one, and read it back."""
     db = layout.database_of(name)
     ensure_database(df.sparkSession, db, f"{layout.location.rstrip('/')}/{db}")
-    return publish_table(df, db, name, layout.path(db, name))
+    return publish_table(df, db, name, layout.path(db, name), row_counts=row_counts)
 
 
-def publish_models(models: Models, layout: Layout) -> dict[str, DataFrame]:
-    """Publish all models; returns each published model as a DataFrame."""
+def publish_models(models: Models, layout: Layout, row_counts: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """Publish all models; returns each published model as a DataFrame.
+
+    ``row_counts``, if given, gets each model's number of rows. They are counted while
+    the tables are written, so that no table and no source is read again for them.
+    """
+    counts = {} if row_counts is None else row_counts
     published: dict[str, DataFrame] = {}
     publish_view(models.stg_tickets, "stg_tickets")
     publish_view(models.stg_agents, "stg_agents")
@@ -61,12 +67,19 @@ def publish_models(models: Models, layout: Layout) -> dict[str, DataFrame]:
     published["stg_agents"] = models.stg_agents
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        published[name] = publish_model(name, df, layout)
+        published[name] = publish_model(name, df, layout, counts)
         return published[name]
 
+    # The staged rows pass by on their way into the current tables.
+    staged_tickets, staged_agents = Observation(), Observation()
+    rows = F.count(F.lit(1)).alias("rows")
+    tickets = current.current_tickets(models.stg_tickets.observe(staged_tickets, rows))
+    agents = current.current_agents(models.stg_agents.observe(staged_agents, rows))
+
     write("staging_rejects", models.staging_rejects)
-    current_t = write("current_tickets", models.current_tickets)
-    current_a = write("current_agents", models.current_agents)
+    current_t = write("current_tickets", tickets)
+    current_a = write("current_agents", agents)
+    counts |= {"stg_tickets": staged_tickets.get["rows"], "stg_agents": staged_agents.get["rows"]}
     models.use_current(current_t, current_a)
 
     spine = write("int_date_spine", models.int_date_spine)
@@ -82,16 +95,12 @@ def publish_models(models: Models, layout: Layout) -> dict[str, DataFrame]:
     return published
 
 
-def row_counts(spark: SparkSession, published: dict[str, DataFrame]) -> DataFrame:
-    """(model, row_count) for every model; counts run on the stored tables."""
-    rows = [(name, published[name].count()) for name in MODEL_NAMES]
-    return spark.createDataFrame(rows, "model string, row_count bigint")
-
-
 def full_refresh(raw_tickets: DataFrame, raw_agents: DataFrame, layout: Layout) -> DataFrame:
     """Rebuild and publish every model; returns (model, row_count)."""
-    published = publish_models(Models(raw_tickets, raw_agents), layout)
-    return row_counts(raw_tickets.sparkSession, published)
+    counts: dict[str, int] = {}
+    publish_models(Models(raw_tickets, raw_agents), layout, counts)
+    rows = [(name, counts[name]) for name in MODEL_NAMES]
+    return raw_tickets.sparkSession.createDataFrame(rows, "model string, row_count bigint")
 
 
 def full_refresh_sql() -> str:

@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 HOME_SETTING = "spark.ticketlens.home"
@@ -40,6 +40,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a work folder of its own and read it back.
+
+    Later steps then read these files, however often they need the rows, and so does
+    a lost executor's work.
+    """
+    folder = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def home(spark: SparkSession) -> str | None:
     """The folder of everything that outlives a run, or None if the session names none."""
     folder = spark.conf.get(HOME_SETTING, None)

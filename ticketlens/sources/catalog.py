@@ -1,14 +1,17 @@
 """Publishing models: session views, documented Parquet tables and their descriptions.
 
-Tables are external Parquet tables at an explicit path under a caller-chosen
-location, registered in a database per layer. An overwrite replaces the files
-and re-applies the descriptions; it is not atomic, so readers of a table that
-is being replaced can fail and should retry.
+Tables are external Parquet tables under a caller-chosen location, registered in a
+database per layer. Every run writes a snapshot folder of its own and then points
+the table to it. A query that has begun keeps reading the snapshot it began with,
+and a run that stops half-way leaves the table as it was. Older snapshots stay until
+the owner of the storage removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.docs import COLUMN_DOCS, TABLE_DOCS
@@ -34,19 +37,37 @@ def publish_table(
     path: str,
     doc: str | None = None,
     column_docs: dict[str, str] | None = None,
+    row_counts: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Replace table ``database.name`` (Parquet files at ``path``) and store its descriptions."""
+    """Replace the rows of table ``database.name`` by a new snapshot below ``path`` and store its descriptions.
+
+    The number of rows is taken while they are written and added to ``row_counts``, if given.
+    """
     spark = df.sparkSession
     docs = COLUMN_DOCS if column_docs is None else column_docs
     documented = df
     for c in df.columns:
         if c in docs:
             documented = documented.withMetadata(c, {"comment": docs[c]})
-    documented.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(f"{database}.{name}")
+    snapshot = f"{path}/snapshot-{uuid.uuid4().hex}"
+    written = Observation()
+    documented.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(snapshot)
+    if row_counts is not None:
+        row_counts[name] = written.get["rows"]
+
+    table = f"{database}.{name}"
+    # A table with the same columns only moves to the new files; readers never find it missing.
+    same = spark.catalog.tableExists(table) and spark.table(table).schema.simpleString() == documented.schema.simpleString()
+    if same:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{_sql_text(snapshot)}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=snapshot, source="parquet", schema=documented.schema)
     text = doc if doc is not None else TABLE_DOCS.get(name)
     if text:
-        spark.sql(f"ALTER TABLE {database}.{name} SET TBLPROPERTIES ('comment' = '{_sql_text(text)}')")
-    return spark.table(f"{database}.{name}")
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('comment' = '{_sql_text(text)}')")
+    return spark.table(table)
 
 
 def list_docs(spark: SparkSession, databases: list[str]) -> DataFrame:

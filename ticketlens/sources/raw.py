@@ -12,12 +12,15 @@ def read_source(spark: SparkSession, location: str, schema: StructType) -> DataF
     """Read one raw source.
 
     ``location`` is either a catalog table name or a Parquet path (anything
-    containing '/'). The declared schema is applied so columns are never inferred.
+    containing '/'). The declared schema is applied so columns are never inferred; a
+    source that lacks one of them is an error, since Parquet would give NULLs for it.
     """
+    found = spark.read.parquet(location) if "/" in location else spark.table(location)
+    if missing := [f.name for f in schema.fields if f.name not in found.columns]:
+        raise ValueError(f"{location} has no column {', '.join(missing)}; its columns are {', '.join(found.columns)}")
     if "/" in location:
         return spark.read.schema(schema).parquet(location)
-    df = spark.table(location)
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return found.select(*[found[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def source_path(folder: str, name: str) -> str:

@@ -9,8 +9,11 @@ so no line ever passes through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ticketlens.schemas import RAW_TICKET_TEXT_COLUMNS
 
@@ -88,21 +91,44 @@ def parse_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return landed, quarantine
 
 
-def replace_files(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by export file; only partitions of the files in ``df`` are replaced."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_file").parquet(path)
+def replace_files(df: DataFrame, path: str, landing: str) -> None:
+    """Write the rows of one landing by export file; only partitions of the files in ``df`` are replaced."""
+    df.withColumn("landing", F.lit(landing)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_file").parquet(path)
+
+
+def of_last_landing(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The rows that the last landing of their export file wrote.
+
+    ``manifest`` names each file's last landing. A file that was corrected may have no
+    quarantined line any more, so that nothing replaces its old ones; they no longer count.
+    """
+    return rows.join(manifest.select("export_file", "landing"), ["export_file", "landing"], "left_semi").drop("landing")
 
 
-def land_exports(lines: DataFrame, landing_path: str, quarantine_path: str) -> DataFrame:
+def land_exports(lines: DataFrame, landing_path: str, quarantine_path: str, landing: str | None = None) -> DataFrame:
     """Write landed rows and quarantined lines by export file; returns the landed rows of these files.
 
-    Landing the same files again adds nothing.
+    Landing the same files again adds nothing. Last of all, the manifest beside the
+    landed rows names this landing for each of its files; ``quarantined`` reads the
+    lines that are still refused. ``landing`` is a new name unless given.
     """
+    spark, landing = lines.sparkSession, landing or uuid.uuid4().hex
     landed, quarantine = parse_exports(lines)
-    replace_files(landed, landing_path)
-    replace_files(quarantine, quarantine_path)
-    stored = lines.sparkSession.read.schema(landed.schema).parquet(landing_path)
-    return stored.join(lines.select("export_file").distinct(), "export_file", "left_semi").select(landed.columns)
+    replace_files(landed, landing_path, landing)
+    replace_files(quarantine, quarantine_path, landing)
+    files = lines.groupBy("export_file").agg(F.max("exported_at").alias("exported_at"))
+    replace_files(files, manifest_path(landing_path), landing)
+    stored = spark.read.schema(StructType([*landed.schema, StructField("landing", StringType())])).parquet(landing_path)
+    return stored.filter(F.col("landing") == landing).select(landed.columns)
+
+
+def manifest_path(landing_path: str) -> str:
+    return f"{landing_path}-files"
+
+
+def quarantined(spark: SparkSession, quarantine_path: str, landing_path: str) -> DataFrame:
+    """The quarantined lines of each export file's last landing: export_file, line_no, text (if kept), reason."""
+    return of_last_landing(spark.read.parquet(quarantine_path), spark.read.parquet(manifest_path(landing_path)))
 
 
 def typed_exports(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
