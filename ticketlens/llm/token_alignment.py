@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ticketlens.llm.tables import written
 
 #: Spans in a part of the corpus, which ends with the document that reaches them.
-PART_SPANS = 1_000_000
+PART_SPANS = 400_000
 #: Characters of a text that are cut into spans at once.
 SLICE_CHARS = 4_000_000
 #: Spans that are encoded as one string.
