@@ -24,6 +24,13 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The URI of a folder as Spark understands it, for libraries that would look on the local disk."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return "file://" + uri[5:] if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
 def clear_tables(spark: SparkSession) -> None:
     """Delete the intermediate folders that this process made. Results that still read them must be saved first."""
     jvm = spark.sparkContext._jvm

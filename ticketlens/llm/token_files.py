@@ -24,7 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.tables import written
+from ticketlens.llm.tables import qualified, written
 from ticketlens.llm.tokens import encoder, slices
 
 SIGNATURE = b"TOKENS01"
@@ -58,18 +58,25 @@ class EliasFano:
         """The value at position ``i``."""
         if not 0 <= i < self.count:
             raise IndexError(i)
-        block = int(np.searchsorted(self.before, i, "right")) - 1
-        bits = np.unpackbits(self.high[block * BLOCK_BITS // 8 : (block + 1) * BLOCK_BITS // 8], bitorder="little")
-        upper = block * BLOCK_BITS + int(np.flatnonzero(bits)[i - int(self.before[block])]) - i
-        first, last = i * self.low_bits, (i + 1) * self.low_bits
-        part = int.from_bytes(self.low[first // 8 : last // 8 + 1].tobytes(), "little") >> first % 8
-        return upper << self.low_bits | part & (1 << self.low_bits) - 1
+        return int(self.between(i, i + 1)[0])
+
+    def between(self, first: int, last: int) -> np.ndarray:
+        """The values at positions ``first`` to ``last - 1``; only the blocks that hold them are decoded."""
+        places = np.arange(first, last)
+        if not len(places):
+            return places
+        start, stop = np.searchsorted(self.before, [first, last - 1], "right") - 1
+        bits = np.unpackbits(self.high[start * BLOCK_BITS // 8 : (stop + 1) * BLOCK_BITS // 8], bitorder="little")
+        skipped = first - int(self.before[start])
+        upper = start * BLOCK_BITS + np.flatnonzero(bits)[skipped : skipped + len(places)] - places
+        begin = first * self.low_bits
+        low = np.unpackbits(self.low[begin // 8 : -(-last * self.low_bits // 8)], bitorder="little")[begin % 8 :]
+        low = low[: len(places) * self.low_bits].reshape(len(places), self.low_bits)
+        return upper << self.low_bits | low.astype(np.int64) @ (1 << np.arange(self.low_bits))
 
     def values(self) -> np.ndarray:
         """All values at once."""
-        upper = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[: self.count] - np.arange(self.count)
-        bits = np.unpackbits(self.low, bitorder="little")[: self.count * self.low_bits].reshape(self.count, self.low_bits)
-        return upper << self.low_bits | bits.astype(np.int64) @ (1 << np.arange(self.low_bits))
+        return self.between(0, self.count)
 
     def to_bytes(self) -> bytes:
         sizes = np.array([self.count, self.low_bits, len(self.low)], "<u4").tobytes()
@@ -95,8 +102,11 @@ class TokenFile:
     def document(self, i: int) -> np.ndarray:
         return self.ids[self.bounds.select(i) : self.bounds.select(i + 1)]
 
-    def doc_ids(self) -> list[int | None]:
-        return [None] * self.without_id + (self.id_code.values() + self.first_id).tolist()
+    def doc_ids(self, first: int = 0, last: int | None = None) -> list[int | None]:
+        """Ids of the documents at positions ``first`` to ``last - 1``."""
+        last = self.documents if last is None else last
+        a, b = (max(0, i - self.without_id) for i in (first, last))
+        return [None] * (last - first - (b - a)) + (self.id_code.between(a, b) + self.first_id).tolist()
 
 
 def file_bytes(doc_ids: list[int | None], documents: list[np.ndarray]) -> bytes:
@@ -113,9 +123,11 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """Write all documents' ids below ``folder`` and return the manifest: file_no, path, width, documents, tokens.
 
     ``docs`` needs doc_id and text; a null text is empty; each document ends with
-    ``end_id``. Files are numbered in ascending doc_id order. ``folder`` is a URI
-    that executors can write to. A task that runs again writes the same files anew.
+    ``end_id``. Files are numbered in ascending doc_id order. ``folder`` is one that
+    executors can write to; without a scheme it lies in the file system that Spark
+    uses by default. A task that runs again writes the same files anew.
     """
+    folder = qualified(docs.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -168,14 +180,14 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 store, path = fs.FileSystem.from_uri(row["path"])
                 with store.open_input_stream(path) as f:
                     data = TokenFile(f.read(), row["width"])
-                ends, doc_ids = data.bounds.values(), data.doc_ids()
                 for a in range(0, data.documents, 1000):
                     b = min(a + 1000, data.documents)
+                    ends = data.bounds.between(a, b + 1)
                     yield pa.RecordBatch.from_pydict({
-                        "doc_id": pa.array(doc_ids[a:b], pa.int64()),
-                        "start": pa.array(row["start"] + ends[a:b]),
-                        "n_tokens": pa.array(np.diff(ends[a : b + 1])),
-                        "ids": pa.array([data.ids[s:e].astype("<u4").tobytes() for s, e in zip(ends[a:b], ends[a + 1 : b + 1])], pa.binary()),
+                        "doc_id": pa.array(data.doc_ids(a, b), pa.int64()),
+                        "start": pa.array(row["start"] + ends[:-1]),
+                        "n_tokens": pa.array(np.diff(ends)),
+                        "ids": pa.array([data.ids[s:e].astype("<u4").tobytes() for s, e in zip(ends, ends[1:])], pa.binary()),
                     })
 
     rows = [(f["path"], f["width"], start) for f, start in zip(files, starts)]

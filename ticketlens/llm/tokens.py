@@ -86,6 +86,9 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
         # A byte-level vocabulary keeps white space: a word then carries the space before it.
         self.keeps_space = self.library.normalizer is None
+        # Its alphabet has one character for each byte.
+        lengths = {i: len(token) for token, i in self.library.get_vocab().items()} if self.keeps_space else {}
+        self.lengths = np.array([lengths[i] for i in sorted(lengths)], np.int64)
         self.memory = Memory()
 
     def pieces(self, text: str) -> list[str]:
@@ -104,9 +107,27 @@ class Encoder:
         return piece[1:] if piece.startswith("\0") else " " + piece
 
     def _encode_pieces(self, pieces: list[str]) -> Iterable[bytes]:
-        found = self.library.encode_batch_fast([self._source(p) for p in pieces], add_special_tokens=False)
+        sources = [self._source(p) for p in pieces]
+        if self.keeps_space:
+            return self._encode_joined(sources)
+        found = self.library.encode_batch_fast(sources, add_special_tokens=False)
         return (np.array(e.ids, self.dtype).tobytes() for e in found)
 
+    def _encode_joined(self, sources: list[str]) -> Iterable[bytes]:
+        """Encode up to 50 pieces as one text, which saves most calls, and cut the ids by the bytes they stand for."""
+        texts: list[list[str]] = []
+        for source in sources:
+            if texts and len(texts[-1]) < 50 and source.startswith((" ", "\n")):
+                texts[-1].append(source)
+            else:
+                texts.append([source])
+        found = self.library.encode_batch_fast(["".join(t) for t in texts], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.int64) for e in found])
+        ends = np.cumsum([len(s.encode()) for s in sources])
+        cuts = (np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right") * self.dtype.itemsize).tolist()
+        data = ids.astype(self.dtype).tobytes()
+        return (data[a:b] for a, b in zip([0, *cuts], cuts))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One array of ids per text."""
         cut = []
