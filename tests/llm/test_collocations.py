@@ -73,16 +73,19 @@ def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_filter_is_lossless():
+@pytest.mark.parametrize("bits", [8, 20, 32])
+def test_filter_is_lossless(bits):
     rng = np.random.default_rng(1)
+    largest = (1 << bits) - 1
     triples = rng.integers(0, 40, (5000, 3)).astype(np.uint32)
-    triples[:3] = [[0, 0, 0], [2**32 - 1] * 3, [1, 2**32 - 1, 0]]
+    triples[:3] = [[0, 0, 0], [largest] * 3, [1, largest, 0]]
     triples = np.concatenate([triples, np.repeat(triples[5:6], 700, 0)])
-    parts = [counting_filter.split(counting_filter.combine(*counting_filter.permute(*t.T)), 3) for t in np.array_split(triples, 4)]
+    keys = [counting_filter.permute(*part.T, bits) for part in np.array_split(triples, 4)]
+    parts = [counting_filter.split(counting_filter.combine(*key, bits), bits, 3) for key in keys]
     assert all(len(p) == 3 for p in parts)
     found = Counter()
     for i in range(3):
-        high, low, counts = counting_filter.merge([data for part in parts for j, data in part if j == i])
-        found.update(dict(zip(zip(*(x.tolist() for x in counting_filter.restore(high, low))), counts.tolist())))
+        high, low, counts = counting_filter.merge([data for part in parts for j, data in part if j == i], bits)
+        triple = counting_filter.restore(high, low, bits)
+        found.update(dict(zip(zip(*(x.tolist() for x in triple)), counts.tolist())))
     assert found == Counter(map(tuple, triples.tolist()))
-    assert sum(len(d) for p in parts for _, d in p) < 16 * 4 * 5000

@@ -32,7 +32,7 @@ STREAM_WORDS = 2_000_000
 #: Bytes of a text that are cut into words at once.
 SLICE_BYTES = 4_000_000
 #: Phrases that one task merges, on average, before equal ones are added up.
-RANGE_PHRASES = 5_000_000
+RANGE_PHRASES = 3_000_000
 
 _BREAK = b"\xff"  # in no UTF-8 text
 _PUNCTUATION = b".,;:!?\n\x0b\x0c\r"
@@ -106,12 +106,16 @@ def word_streams(docs: DataFrame) -> DataFrame:
     return written(texts.mapInArrow(read, kind), "word-streams")
 
 
-def phrase_counts(streams: DataFrame, numbered: DataFrame, words: int, min_count: int) -> DataFrame:
+def phrase_counts(streams: DataFrame, numbered: DataFrame, words: int, last_id: int, min_count: int) -> DataFrame:
     """Phrases of two (third = 0) or three word ids with their occurrences, where at least ``min_count``.
 
     ``numbered`` has the id of each frequent word of each stream: of_stream, number, id.
+    Streams hold ``words`` words; ids go from 1 to ``last_id``.
     """
-    ranges = max(1, 2 * words // RANGE_PHRASES)
+    bits = max(8, last_id.bit_length())
+    if bits > 32:
+        raise ValueError("more than 2**32 frequent words")
+    ranges = min(1 << bits, max(1, 2 * words // RANGE_PHRASES))
 
     def count_stream(stream: pa.Table, ids: pa.Table) -> pa.Table:
         found = []
@@ -127,17 +131,18 @@ def phrase_counts(streams: DataFrame, numbered: DataFrame, words: int, min_count
                 np.concatenate([second[two], first[three]]),
                 np.concatenate([third[two], second[three]]),
                 np.concatenate([np.zeros(int(two.sum()), np.uint32), third[three]]),
+                bits,
             )
             if len(keys[0]):
-                found += counting_filter.split(counting_filter.combine(*keys), ranges)
+                found += counting_filter.split(counting_filter.combine(*keys, bits), bits, ranges)
         return pa.table({
             "range": pa.array([i for i, _ in found], pa.int64()), "filter": pa.array([f for _, f in found], pa.binary())
         })
 
     def merge_range(filters: pa.Table) -> pa.Table:
-        high, low, counts = counting_filter.merge([f.as_py() for f in filters.column("filter")])
+        high, low, counts = counting_filter.merge([f.as_py() for f in filters.column("filter")], bits)
         enough = counts >= min_count
-        triple = counting_filter.restore(high[enough], low[enough])
+        triple = counting_filter.restore(high[enough], low[enough], bits)
         names = ("first", "second", "third")
         return pa.table({n: x.astype(np.int64) for n, x in zip(names, triple)} | {"a": counts[enough].astype(np.int64)})
 
@@ -210,16 +215,13 @@ def collocations(docs: DataFrame, top: int = 2000, min_count: int = 10, inside_p
     total = sizes.agg(F.sum("n")).first()[0] or 0
 
     frequent = with_places(counted.filter(F.col("count") >= min_count), "frequent-words")
-    # A task holds its words' ids in 32 bits; more frequent words than that stop the job.
-    number = F.col("rows_before") + F.col("place") + 1
-    number = F.when(number < 1 << 32, number).otherwise(F.raise_error(F.lit("too many frequent words")).cast("bigint"))
     words = frequent.join(F.broadcast(before_parts(frequent, rows=F.count("*"))), "part").select(
-        number.alias("id"), "lang", "bytes", F.col("bytes").cast("string").alias("word"), "count"
+        (F.col("rows_before") + F.col("place") + 1).alias("id"), "lang", "bytes", F.col("bytes").cast("string").alias("word"), "count"
     )
     numbered = each.join(words.select("lang", "bytes", "id"), ["lang", "bytes"]).select(
         F.col("stream").alias("of_stream"), "number", "id"
     )
-    phrases = written(phrase_counts(streams, numbered, total, min_count), "phrases")
+    phrases = written(phrase_counts(streams, numbered, total, frequent.count(), min_count), "phrases")
 
     best = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # A language may hold most phrases: each of many groups sends its best, and the last window sees only these.
