@@ -28,7 +28,7 @@ from ticketlens.llm.prefix_sums import before_parts, with_places
 from ticketlens.llm.tables import written
 
 #: Words in a stream; at least one slice of text is in each.
-STREAM_WORDS = 2_000_000
+STREAM_WORDS = 1_500_000
 #: Bytes of a text that are cut into words at once.
 SLICE_BYTES = 4_000_000
 #: Phrases that one task merges, on average, before equal ones are added up.
@@ -127,14 +127,14 @@ def phrase_counts(streams: DataFrame, numbered: DataFrame, words: int, last_id:
             first, second, third = (table[numbers[i : len(numbers) - 2 + i]] for i in range(3))
             two = (second > 0) & (third > 0)
             three = two & (first > 0)
-            keys = counting_filter.permute(
-                np.concatenate([second[two], first[three]]),
-                np.concatenate([third[two], second[three]]),
-                np.concatenate([np.zeros(int(two.sum()), np.uint32), third[three]]),
-                bits,
-            )
-            if len(keys[0]):
-                found += counting_filter.split(counting_filter.combine(*keys, bits), bits, ranges)
+            # Pairs and triples one after the other, which halves the memory.
+            for triples in (
+                (second[two], third[two], np.zeros(int(two.sum()), np.uint32)),
+                (first[three], second[three], third[three]),
+            ):
+                if len(triples[0]):
+                    entries = counting_filter.combine(*counting_filter.permute(*triples, bits), bits)
+                    found += counting_filter.split(entries, bits, ranges)
         return pa.table({
             "range": pa.array([i for i, _ in found], pa.int64()), "filter": pa.array([f for _, f in found], pa.binary())
         })
