@@ -343,9 +343,10 @@ def _findings(check: Check, number: int) -> Column:
     Set checks need every complete key; row checks count their offending rows under one key.
     """
     if check.kind not in SET_KINDS:
-        return F.when(_row_predicate(check), F.struct(F.lit(number).alias("number"), F.array().cast("array<string>").alias("key")))
+        return F.when(_row_predicate(check), F.struct(F.lit(number).alias("number"), F.lit("").alias("key")))
     complete = reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in check.columns))
-    key = F.array(*(F.col(c).cast("string") for c in check.columns))
+    parts = [F.col(c).cast("string") for c in check.columns]
+    key = parts[0] if len(parts) == 1 else F.to_json(F.array(*parts))
     return F.when(complete, F.struct(F.lit(number).alias("number"), key.alias("key")))
 
 
@@ -364,8 +365,8 @@ def run_checks(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
         groups.append(models[model].select(F.inline(found)).groupBy("number", "key").agg(F.count(F.lit(1)).alias("n")))
     for i, check in numbered:
         if check.kind == "relationships":
-            parent = models[check.args["parent"]].select(F.col(check.args["field"]).cast("string").alias("id"))
-            known.append(parent.filter("id IS NOT NULL").distinct().select(F.lit(i).alias("number"), F.array("id").alias("key")))
+            parent = models[check.args["parent"]].select(F.col(check.args["field"]).cast("string").alias("key"))
+            known.append(parent.filter("key IS NOT NULL").distinct().select(F.lit(i).alias("number"), "key"))
     counted = reduce(DataFrame.unionByName, groups)
     if known:
         matched = reduce(DataFrame.unionByName, known).withColumn("matched", F.lit(True))
