@@ -34,7 +34,8 @@ def test_exports_are_landed_once(spark, data_root, home):
     assert jobs.ingest_sheet_export(spark, folder).count() == first > 0
     assert spark.read.parquet(str(home / "sheet-exports/landed")).count() == first
     merged = normalized(jobs.merge_sheet_exports(spark, folder).collect())
-    assert normalized(spark.table("helpdesk_stage.current_tickets").collect()) == merged
+    jobs.current_tickets(spark, folder)  # merges synced rows alone and leaves the exports' table as it is
+    assert normalized(spark.table("helpdesk_stage.current_tickets_with_exports").collect()) == merged
 
 
 def test_quarantine_stream_resumes(spark, data_root, home):

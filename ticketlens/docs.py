@@ -5,6 +5,7 @@ TABLE_DOCS = {
     "stg_agents": "Typed raw agent sync rows with names derived from the email address.",
     "staging_rejects": "Raw ticket and agent rows refused by the staging type and length rules, with reasons.",
     "current_tickets": "One row per ticket: the newest staged version by load stamp.",
+    "current_tickets_with_exports": "One row per ticket: the newest version among synced rows and spreadsheet exports.",
     "current_agents": "One row per agent: the newest staged version by load stamp.",
     "int_date_spine": "Every Monday from the first ticket open week to the last closure week.",
     "dim_severity": "Observed severity level and label pairs with display label and business tier.",

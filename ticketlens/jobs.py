@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from ticketlens.operators import (
     agents, analysis, current, drivers, history, outcomes, preview, profiling, quality, reports, staging, workload
 )
-from ticketlens.plans import incremental, refresh
+from ticketlens.plans import changes, incremental, refresh, staging_views
 from ticketlens.plans.models import MODEL_NAMES, Models
 from ticketlens.session import home, lasting_dir, new_work_dir, stored
 from ticketlens.sources import catalog, sheet_export
-from ticketlens.streaming import maintain
-from ticketlens.sources.raw import raw_agents, raw_tickets, sheet_export_lines, sla_targets
+from ticketlens.streaming import alerts, maintain
+from ticketlens.sources.raw import raw_agents, raw_tickets, sheet_export_lines, sla_targets, source_path
 
 
 def _models(spark: SparkSession, folder: str) -> Models:
@@ -436,6 +436,11 @@ def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dashboard(refresh.publish_models(_models(spark, folder), _layout(spark)))
 
 
+def publish_staging_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish staged tickets, staged agents and the week spine as views that later sessions find by name."""
+    return staging_views.publish_staging_views(spark, source_path(folder, "tickets"), source_path(folder, "agents"))
+
+
 def mart_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Five rows of each mart by grain and both dimensions in full."""
     m = _models(spark, folder).materialize_current()
@@ -453,16 +458,18 @@ def _land(spark: SparkSession, folder: str, base: str, landing: str | None = Non
 
 
 def merge_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the spreadsheet exports and upsert them into the current ticket table, newest version winning.
+    """Land the spreadsheet exports and upsert them into the current tickets, newest version winning.
 
-    Malformed and non-numeric lines are quarantined beside the landed rows.
+    The result has a table of its own, ``current_tickets_with_exports``, so that the next
+    merge of the synced rows alone doesn't drop the exports. Malformed and non-numeric
+    lines are quarantined beside the landed rows.
     """
     base, landing = lasting_dir(spark, "sheet-exports"), uuid.uuid4().hex
     typed, refused = sheet_export.typed_exports(_land(spark, folder, base, landing))
     sheet_export.replace_files(refused, f"{base}/non_numeric", landing)
     staged_exports = staging.stage_tickets(typed, extra=("export_file", "line_no"))
     merged = current.current_with_exports(_models(spark, folder).stg_tickets, staged_exports)
-    return refresh.publish_model("current_tickets", merged, _layout(spark))
+    return refresh.publish_model("current_tickets_with_exports", merged, _layout(spark))
 
 
 # ------------------------------------------------------ incremental refresh
@@ -480,6 +487,22 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+CHANGES_SINCE = dt.datetime(2024, 12, 27, 0, 0, 0)
+
+
+def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the loads of the last week of 2024 and later to the marts as they stood before, and count the changes.
+
+    Every run starts from the same earlier state, so it also works in tables of its own.
+    """
+    base = new_work_dir(spark, "changes")
+    run = base.rsplit("-", 1)[-1]
+    layout = refresh.Layout(f"{base}/tables", stage_db=f"helpdesk_stage_{run}", marts_db=f"helpdesk_marts_{run}")
+    return changes.refresh_changes(
+        raw_tickets(spark, folder), raw_agents(spark, folder), incremental.StateStore(f"{base}/state"), CHANGES_SINCE, layout
+    )
+
+
 # --------------------------------------------------------------- streaming
 def _stream_layout(spark: SparkSession, purpose: str) -> maintain.StreamLayout:
     return maintain.StreamLayout(lasting_dir(spark, purpose))
@@ -520,3 +543,10 @@ def stream_agent_throughput(spark: SparkSession, folder: str) -> DataFrame:
     queries += maintain.start_agent_stream(spark, maintain.read_source_stream(spark, folder, "agents"), layout)
     maintain.run_available(queries)
     return maintain.models_now(spark, layout)["mart_agent_throughput"]
+
+
+def stream_overdue_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets that passed the SLA target while open, kept up to date by a stream over the raw sync rows."""
+    table = alerts.AlertTable(lasting_dir(spark, "stream-overdue-alerts"))
+    maintain.run_available([alerts.start_alert_stream(maintain.read_source_stream(spark, folder, "tickets"), table)])
+    return table.due(spark)

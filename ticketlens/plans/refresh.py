@@ -43,7 +43,8 @@ class Layout:
         return f"{self.location.rstrip('/')}/{database}/{name}"
 
     def database_of(self, name: str) -> str:
-        return self.marts_db if name in DIMENSION_MODELS + MART_MODELS else self.stage_db
+        model = name.removesuffix("_changes")  # changed rows stand beside their mart
+        return self.marts_db if model in DIMENSION_MODELS + MART_MODELS else self.stage_db
 
 
 def publish_model(name: str, df: DataFrame, layout: Layout, row_counts: dict[str, int] | None = None) -> DataFrame:
