@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from tests.compare import assert_same, normalized
+from tests.fixtures import GOLDEN_AGENTS, GOLDEN_TICKETS, LOAD, agents_df, tickets_df
 from ticketlens.plans import incremental
 from ticketlens.plans.models import Models
 from ticketlens.plans.refresh import full_refresh_sql
@@ -59,3 +60,22 @@ def test_rerunning_a_batch_gives_the_same_version(spark, data_root, tmp_path):
     stamp = t["_fivetran_synced"]
     incremental.apply_batch(store, 1, t.filter((stamp > lo) & (stamp <= hi)), a.filter((a["_fivetran_synced"] > lo) & (a["_fivetran_synced"] <= hi)))
     assert normalized(incremental.models_at(store, spark, 1)["mart_sla_compliance"].collect()) == before
+
+
+def test_a_batch_writes_only_the_tickets_it_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", 2)
+    store, agents = incremental.StateStore(str(tmp_path)), agents_df(spark, GOLDEN_AGENTS)
+    incremental.initial_build(store, tickets_df(spark, GOLDEN_TICKETS), agents)
+    rows, landed = {t[0]: t for t in GOLDEN_TICKETS}, tickets_df(spark, GOLDEN_TICKETS)
+    for version in range(1, 4):  # ticket T7 is synced again each day, and a new ticket is added
+        batch = [(*rows["T7"][:8], version), (f"N{version}", *rows["T1"][1:])]
+        raw = tickets_df(spark, batch, load=LOAD + dt.timedelta(days=version))
+        landed = landed.unionByName(raw)
+        incremental.apply_batch(store, version, raw, agents.limit(0))
+        written = {p.name for p in (tmp_path / f"v{version:06d}").iterdir()}
+        assert ("current_tickets" in written) == (version == 2)
+        assert store.read(spark, version, "changes").count() == 2
+        full = Models(landed, agents)
+        got = incremental.models_at(store, spark, version)
+        for name in ("current_tickets", "mart_sla_compliance"):
+            assert normalized(got[name].collect()) == normalized(full.model(name).collect()), (name, version)

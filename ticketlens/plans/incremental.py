@@ -15,6 +15,10 @@ writes version ``k``, then records a commit marker with its watermark.
 Versions are immutable, so re-running a batch after a stop rewrites the same
 version from the same inputs: nothing is lost or counted twice. A restart
 resumes after the last committed batch.
+
+The current tickets are the one large table. A batch writes only the tickets that it
+changes; readers lay the changes since the last whole copy over that copy, and every
+``COMPACT_EVERY`` versions a new whole copy is written.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ from ticketlens.schemas import CURRENT_TICKET_COLUMNS, STAGED_AGENT_COLUMNS, STA
 
 SLA_TARGET_DAYS = 3
 FIRST_WEEK_DAYS = 7
+COMPACT_EVERY = 32
 
 # Additive state: name -> (key columns, measure columns). The first measure
 # counts tickets; a group whose first measure is 0 no longer exists.
@@ -141,6 +146,15 @@ def _row_count_delta(spark: SparkSession, counts: dict[str, DataFrame]) -> DataF
     return out
 
 
+def overlay(tickets: DataFrame, changed: DataFrame) -> DataFrame:
+    """``tickets`` with each changed ticket in its last state, the one that counts the most versions.
+
+    Only the changed rows need a shuffle; the others are filtered by their ids.
+    """
+    last = current_ops.latest_by_key(changed, "ticket_id", CURRENT_TICKET_COLUMNS, False, order=("version_count",))
+    return tickets.join(changed.select("ticket_id"), "ticket_id", "left_anti").unionByName(last)
+
+
 @dataclass
 class StateStore:
     """Versioned current tables and additive state under one folder."""
@@ -177,11 +191,20 @@ class StateStore:
     def read(self, spark: SparkSession, version: int, name: str) -> DataFrame:
         return spark.read.parquet(self._path(version, name))
 
+    def current_tickets(self, spark: SparkSession, version: int, only: DataFrame | None = None) -> DataFrame:
+        """The current tickets at ``version``; with ``only``, a table of ticket ids, no others."""
+        copy = version - version % COMPACT_EVERY
+        tickets = self.read(spark, copy, "current_tickets").select(*CURRENT_TICKET_COLUMNS)
+        changes = [self._path(v, "changes") for v in range(copy + 1, version + 1)]
+        changed = spark.read.parquet(*changes).select("ticket_id", "_cur.*") if changes else None
+        if only is not None:
+            tickets = tickets.join(only, "ticket_id", "left_semi")
+            changed = changed.join(only, "ticket_id", "left_semi") if changes else None
+        return overlay(tickets, changed) if changes else tickets
+
     def read_all(self, spark: SparkSession, version: int) -> dict[str, DataFrame]:
-        return {
-            name: self.read(spark, version, name)
-            for name in ["current_tickets", "current_agents", *STATE_TABLES]
-        }
+        state = {name: self.read(spark, version, name) for name in ["current_agents", *STATE_TABLES]}
+        return state | {"current_tickets": self.current_tickets(spark, version)}
 
 
 def initial_build(store: StateStore, raw_tickets: DataFrame, raw_agents: DataFrame, version: int = 0) -> None:
@@ -211,11 +234,9 @@ def apply_ticket_versions(
     contributions between groups.
     """
     spark = stg_tickets.sparkSession
-    prev_current = store.read(spark, prev_version, "current_tickets")
-
     # Newest version per ticket within the batch, and its number of new stamps.
     batch = current_ops.current_tickets(stg_tickets)
-    old = prev_current.join(batch.select("ticket_id"), "ticket_id", "left_semi")
+    old = store.current_tickets(spark, prev_version, only=stg_tickets.select("ticket_id"))
     fields = [c for c in CURRENT_TICKET_COLUMNS if c != "ticket_id"]
     o = old.select("ticket_id", F.struct(*fields).alias("_old"))
     b = batch.select("ticket_id", F.struct(*fields).alias("_new"))
@@ -235,9 +256,9 @@ def apply_ticket_versions(
     )
     changes = store.write(version, "changes", merged)
 
-    new_rows = changes.select("ticket_id", *[F.col(f"_cur.{c}").alias(c) for c in fields])
-    untouched = prev_current.join(changes.select("ticket_id"), "ticket_id", "left_anti")
-    store.write(version, "current_tickets", untouched.unionByName(new_rows).select(*CURRENT_TICKET_COLUMNS))
+    if version % COMPACT_EVERY == 0:
+        changed = changes.select("ticket_id", "_cur.*")
+        store.write(version, "current_tickets", overlay(store.current_tickets(spark, prev_version), changed))
 
     replaced = changes.filter(F.col("_replaced"))
     minus = replaced.filter(F.col("_old").isNotNull()).select(

@@ -154,7 +154,7 @@ def run_available(queries) -> None:
 
 def current_tickets_now(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     store = layout.tickets_state
-    return store.read(spark, store.last_committed(spark)[0], "current_tickets")
+    return store.current_tickets(spark, store.last_committed(spark)[0])
 
 
 def models_now(spark: SparkSession, layout: StreamLayout) -> dict[str, DataFrame]:
