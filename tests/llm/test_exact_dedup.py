@@ -38,3 +38,18 @@ def test_equal_digests_of_different_texts_stop_the_job(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup.F, "sha2", lambda *_: F.lit("same"))
     with pytest.raises(Exception, match="same SHA-256"):
         exact_dedup.copy_groups(documents(spark, ["a", "b"])).collect()
+
+
+def test_copies_of_one_text_stay_dealt_over_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.expr("if(id % 2 = 0, 'same', 'text ' || id)").alias("text"))
+        labels = exact_dedup.label_copies(docs).withColumn("task", F.spark_partition_id())
+        sizes = [r["count"] for r in labels.filter("group_size = 2000").groupBy("task").count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 2000 and max(sizes) < 800
