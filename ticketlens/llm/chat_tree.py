@@ -5,6 +5,15 @@ stream of tokens. Each carries the position id of its first token, as if only it
 own history stood before it, and the token intervals of its ancestors, which are
 all that it may attend to besides itself.
 
+Conversations are sorted by their turns, longer ones before their own beginnings.
+Each node belongs to the first conversation that has it, so the nodes of one
+conversation stand side by side, and a history is one interval for every
+conversation that it runs through, however many turns it has.
+
+Turns are ordered by turn (null first), then role and text; a null role or text is
+empty, and repeated turns stay. Rows with a null conv_id make up one conversation.
+An empty table has an empty tree. Further columns are ignored.
+
 A turn is written as ``<|role|>``, a line break, its text, ``<|end|>`` and a line
 break. Control strings inside a text get a backslash after their first character
 (one more, if there are some already), so that they can't be mistaken for marks
@@ -39,32 +48,22 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1\2", text)
 
 
-def turns(conversations: DataFrame) -> DataFrame:
-    """conv_id, depth, node, path, role and text of every turn.
-
-    Turns are ordered by turn (null first), then role and text; a null role or
-    text is empty. ``node`` is a digest of the turn and all before it, ``path``
-    the nodes from the first turn to this one.
-    """
+def chats(conversations: DataFrame) -> DataFrame:
+    """conv_id, turns (turn, role, text) and nodes, a digest of each turn and all before it, of every conversation."""
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    digests = F.aggregate(
+    nodes = F.aggregate(
         "turns", F.array().cast("array<string>"),
         lambda before, t: F.concat(before, F.array(F.sha2(F.concat(
             F.coalesce(F.try_element_at(before, F.lit(-1)), F.lit("")), F.length(t["role"]).cast("string"), F.lit(":"),
             t["role"], t["text"],
         ), 256))),
     )
-    return whole.select("conv_id", "turns", digests.alias("digests")).select(
-        "conv_id", "digests", F.posexplode("turns").alias("depth", "t")
-    ).select(
-        "conv_id", "depth", F.get("digests", "depth").alias("node"),
-        F.slice("digests", F.lit(1), F.col("depth") + 1).alias("path"), "t.role", "t.text",
-    )
+    return whole.select("conv_id", "turns", nodes.alias("nodes"))
 
 
 def write_tree(said: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Lay the turns of ``turns()`` out as a tree, write it, and return the written nodes.
+    """Lay the conversations of ``chats()`` out as a tree, write it, and return the written nodes.
 
     node, role, ids, text_from and text_to (tokens of ids that are the text),
     trained (whether these are under the loss mask), first_token (place in the
@@ -84,9 +83,19 @@ def write_tree(said: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         kind = pa.struct([("ids", pa.list_(pa.int32())), ("text_from", pa.int32()), ("text_to", pa.int32())])
         return pa.array(rows, kind)
 
-    nodes = said.groupBy("node", "path", "role", "text").agg(F.count("*").alias("conversations"))
+    # Conversations that say the same are one path. Descending order puts a path before its own beginnings.
+    paths = said.groupBy(F.element_at("nodes", -1)).agg(F.any_value("nodes").alias("nodes"), F.any_value("turns").alias("turns"))
+    paths = written(
+        paths.select("nodes", "turns").repartitionByRange(F.desc("nodes")).sortWithinPartitions(F.desc("nodes")).select(
+            F.monotonically_increasing_id().alias("path"), "nodes", "turns"
+        ), "chat-paths",
+    )
+    steps = paths.select("path", F.posexplode(F.arrays_zip("nodes", "turns")).alias("depth", "step"))
+    nodes = steps.groupBy(
+        F.col("step.nodes").alias("node"), "depth", F.col("step.turns.role").alias("role"), F.col("step.turns.text").alias("text")
+    ).agg(F.min("path").alias("path"))
     nodes = written(
-        nodes.select("node", "path", "role", "conversations", encode("role", "text").alias("e")).select("*", "e.*").drop("e"),
+        nodes.select("node", "path", "depth", "role", encode("role", "text").alias("e")).select("*", "e.*").drop("e"),
         "chat-nodes",
     )
 
@@ -103,11 +112,10 @@ def write_tree(said: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             )
             total = int(ends[-1]) if len(ends) else total
 
-    # Histories sort before what follows them, so the order of paths is depth-first.
-    sizes = nodes.select("node", "path", F.size("ids").cast("long").alias("size"))
+    sizes = nodes.select("node", "path", "depth", F.size("ids").cast("long").alias("size"))
     laid = written(
-        sizes.repartitionByRange("path").sortWithinPartitions("path").mapInArrow(
-            lay_out, "node string, path array<string>, size bigint, part int, within bigint"
+        sizes.repartitionByRange("path", "depth").sortWithinPartitions("path", "depth").mapInArrow(
+            lay_out, "node string, path bigint, depth int, size bigint, part int, within bigint"
         ), "chat-order",
     )
     totals = laid.groupBy("part").agg(F.sum("size").alias("n")).orderBy("part").collect()  # one row per partition
@@ -118,17 +126,26 @@ def write_tree(said: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     placed = laid.join(F.broadcast(before), "part").select(
         "node", "path", "size", (F.col("before") + F.col("within")).alias("first_token")
     )
-    ancestors = placed.select("node", F.explode(F.slice("path", F.lit(1), F.size("path") - 1)).alias("ancestor"))
-    interval = F.struct(F.col("first_token").alias("from"), (F.col("first_token") + F.col("size")).alias("to"))
-    history = ancestors.join(placed.select(F.col("node").alias("ancestor"), "first_token", "size"), "ancestor").groupBy(
-        "node"
-    ).agg(F.sum("size").alias("position"), F.sort_array(F.collect_list(interval)).alias("attends"))
-    tree = nodes.drop("path").join(placed.select("node", "first_token"), "node").join(history, "node", "left")
+    # What a path shares with each earlier one is one interval; its own nodes follow one another.
+    interval = F.struct(F.col("from"), F.col("to"))
+    owners = placed.select("node", F.col("path").alias("owner"), "first_token", "size")
+    shared = paths.select("path", F.explode("nodes").alias("node")).join(owners, "node").filter("owner < path").groupBy(
+        "path", "owner"
+    ).agg(F.min("first_token").alias("from"), F.max(F.col("first_token") + F.col("size")).alias("to")).groupBy("path").agg(
+        F.sum(F.col("to") - F.col("from")).alias("shared_tokens"), F.sort_array(F.collect_list(interval)).alias("shared")
+    )
+    own = placed.groupBy("path").agg(F.min("first_token").alias("own_from")).join(shared, "path", "left")
+    tree = nodes.drop("path", "depth").join(placed.join(own, "path").drop("path", "size"), "node")
+    own_history = F.array(F.struct(F.col("own_from").alias("from"), F.col("first_token").alias("to")))
+    none = F.array().cast("array<struct<from:bigint,to:bigint>>")
     return written(
         tree.withColumns({
-            "trained": F.col("role") == TRAINED_ROLE, "position": F.coalesce("position", F.lit(0)),
-            "attends": F.coalesce("attends", F.array().cast("array<struct<from:bigint,to:bigint>>")),
-        }), "chat-tree",
+            "trained": F.col("role") == TRAINED_ROLE,
+            "position": F.coalesce("shared_tokens", F.lit(0)) + F.col("first_token") - F.col("own_from"),
+            "attends": F.concat(
+                F.coalesce("shared", none), F.when(F.col("first_token") > F.col("own_from"), own_history).otherwise(none)
+            ),
+        }).drop("own_from", "shared_tokens", "shared"), "chat-tree",
     )
 
 
@@ -158,9 +175,9 @@ def formatted_digests(conversations: DataFrame, ranks: dict[bytes, int]) -> Data
     conv_id, n_turns, turns_sha256 (of role, line break, text, line break for each
     turn), loss_chars and loss_sha256 (of all text under the loss mask), formatted_chars.
     """
-    said = turns(conversations)
+    said = chats(conversations)
     tree = write_tree(said, ranks)
-    members = said.select("conv_id", "depth", "node").join(read_turns(tree, ranks), "node")
+    members = said.select("conv_id", F.posexplode("nodes").alias("depth", "node")).join(read_turns(tree, ranks), "node")
     turn = F.struct("depth", "role", "text", "loss_text")
     whole = members.groupBy("conv_id").agg(
         F.count("*").alias("n_turns"), F.sort_array(F.collect_list(turn)).alias("turns"),
