@@ -79,3 +79,40 @@ def test_a_batch_writes_only_the_tickets_it_changes(spark, tmp_path, monkeypatch
         got = incremental.models_at(store, spark, version)
         for name in ("current_tickets", "mart_sla_compliance"):
             assert normalized(got[name].collect()) == normalized(full.model(name).collect()), (name, version)
+
+
+def test_rows_that_land_late_with_old_stamps_are_applied(spark, tmp_path):
+    store, agents = incremental.StateStore(str(tmp_path)), agents_df(spark, GOLDEN_AGENTS)
+    rows = {t[0]: t for t in GOLDEN_TICKETS}
+    day = lambda n: LOAD + dt.timedelta(days=n)
+    landed = tickets_df(spark, GOLDEN_TICKETS[:6]).unionByName(tickets_df(spark, [rows["T1"]], load=day(4)))
+    incremental.incremental_refresh(landed, agents, store, day(1))
+    # A file of the first day, a version between two known ones, a refused row, repeated rows, and a new load.
+    late = [
+        tickets_df(spark, GOLDEN_TICKETS[5:]),
+        tickets_df(spark, [(*rows["T1"][:8], 9), (*rows["T2"][:8], 6), ("T9", 1, "1/1/2016", *rows["T1"][3:8], 123456)], load=day(2)),
+        tickets_df(spark, [rows["T1"], rows["T3"]], load=day(4)),
+    ]
+    for df in late:
+        landed = landed.unionByName(df)
+    more_agents = agents.unionByName(agents_df(spark, [(4, "di.old@example.com", 1980, 1, 1, LOAD)]))
+    landed = landed.unionByName(tickets_df(spark, [rows["T7"]], load=day(9)))
+    counts = incremental.incremental_refresh(landed, more_agents, store, day(1))
+    version = store.last_committed(spark)[0]
+    full = Models(landed, more_agents)
+    got = incremental.models_at(store, spark, version)
+    for name in ("current_tickets", "current_agents", "mart_sla_compliance"):
+        assert normalized(got[name].select(*full.model(name).columns).collect()) == normalized(full.model(name).collect()), name
+    n = {r.model: r.row_count for r in counts.collect()}
+    assert all(n[name] == full.model(name).count() for name in ("stg_tickets", "stg_agents", "staging_rejects"))
+    incremental.incremental_refresh(landed, more_agents, store, day(1))
+    assert store.last_committed(spark)[0] == version  # nothing more to apply
+
+
+def test_versions_applied_before_change_nothing(spark, tmp_path):
+    store = incremental.StateStore(str(tmp_path))
+    raw = tickets_df(spark, GOLDEN_TICKETS)
+    incremental.initial_build(store, raw, agents_df(spark, GOLDEN_AGENTS))
+    incremental.apply_batch(store, 1, raw, agents_df(spark, []))
+    assert store.read(spark, 1, "changes").count() == 0
+    assert normalized(store.current_tickets(spark, 1).collect()) == normalized(store.current_tickets(spark, 0).collect())

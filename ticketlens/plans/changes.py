@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.plans.incremental import StateStore, apply_batch, initial_build, models_at
+from ticketlens.plans.incremental import StateStore, apply_batch, initial_build, loaded_on, models_at, reopened_days
 from ticketlens.plans.refresh import MART_MODELS, Layout, publish_model
 
 _SEVERITY = ["severity", "severity_tier", "severity_sort"]
@@ -41,14 +41,15 @@ def changed_rows(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFr
 def refresh_changes(
     raw_tickets: DataFrame, raw_agents: DataFrame, store: StateStore, since: dt.datetime, layout: Layout
 ) -> DataFrame:
-    """Apply the rows loaded after the last committed state to the published marts and count what changed.
+    """Apply the rows that have landed since the last committed state to the published marts and count what changed.
 
     Without any committed state, one is built first from the rows loaded up to
     ``since``. Each mart's changed rows are published beside it as ``<mart>_changes``.
     Returns one row per mart: rows_before, rows_after, added, removed, changed, unchanged.
     """
     spark, stamp = raw_tickets.sparkSession, F.col("_fivetran_synced")
-    if store.last_committed(spark) is None:
+    resumed = store.last_committed(spark) is not None
+    if not resumed:
         known = stamp <= F.lit(since)
         initial_build(store, raw_tickets.filter(known), raw_agents.filter(known))
         store.commit(spark, 0, {"watermark": since.isoformat()})
@@ -61,8 +62,9 @@ def refresh_changes(
 
     newest = [df.agg(F.max(stamp)).first()[0] for df in (raw_tickets, raw_agents)]
     until = max([done, *(t for t in newest if t is not None)])
-    later = (stamp > F.lit(done)) & (stamp <= F.lit(until))
-    apply_batch(store, version + 1, raw_tickets.filter(later), raw_agents.filter(later))
+    late = reopened_days(store, version, raw_tickets, raw_agents, done) if resumed else []
+    news = (stamp <= F.lit(until)) & ((stamp > F.lit(done)) | loaded_on(late))
+    apply_batch(store, version + 1, raw_tickets.filter(news), raw_agents.filter(news), late)
     store.commit(spark, version + 1, {"watermark": until.isoformat()})
 
     rows_after: dict[str, int] = {}

@@ -16,6 +16,11 @@ Versions are immutable, so re-running a batch after a stop rewrites the same
 version from the same inputs: nothing is lost or counted twice. A restart
 resumes after the last committed batch.
 
+Every stored ticket carries the load stamps of the versions it has had, so a version
+that comes again changes nothing, however late, and no list of seen rows is needed
+beside the tickets. A ledger of rows per load day shows where rows have landed behind
+the watermark; those days are then applied again.
+
 The current tickets are the one large table. A batch writes only the tickets that it
 changes; readers lay the changes since the last whole copy over that copy, and every
 ``COMPACT_EVERY`` versions a new whole copy is written.
@@ -26,8 +31,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -39,6 +45,8 @@ from ticketlens.schemas import CURRENT_TICKET_COLUMNS, STAGED_AGENT_COLUMNS, STA
 SLA_TARGET_DAYS = 3
 FIRST_WEEK_DAYS = 7
 COMPACT_EVERY = 32
+#: Columns of a stored ticket; ``load_stamps`` has one entry per version, which the sync schedule bounds.
+STORED_TICKET_COLUMNS = [*CURRENT_TICKET_COLUMNS, "load_stamps"]
 
 # Additive state: name -> (key columns, measure columns). The first measure
 # counts tickets; a group whose first measure is 0 no longer exists.
@@ -56,7 +64,7 @@ STATE_TABLES = {
     "closures": (["agent_id", "week_start"], ["n"]),
     "open_weeks": (["week_start"], ["n"]),
     "closure_weeks": (["week_start"], ["n"]),
-    "row_counts": (["model"], ["n"]),
+    "row_counts": (["model", "load_day"], ["n"]),
 }
 
 
@@ -138,12 +146,25 @@ def publish_from_state(state: dict[str, DataFrame], agents: DataFrame) -> dict[s
     }
 
 
-def _row_count_delta(spark: SparkSession, counts: dict[str, DataFrame]) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).cast("long").alias("n")).select(F.lit(m).alias("model"), "n") for m, df in counts.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _rows_by_day(models: dict[str, DataFrame]) -> DataFrame:
+    """model, load_day and n of staged or refused rows."""
+    day = F.to_date("source_load_timestamp").alias("load_day")
+    return reduce(DataFrame.unionByName, [
+        df.groupBy(day).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("model"), "load_day", "n")
+        for name, df in models.items()
+    ])
+
+
+def stored_tickets(stg_tickets: DataFrame) -> DataFrame:
+    """The current row of each staged ticket with the load stamps of all its versions."""
+    versions = stg_tickets.select(*STAGED_TICKET_COLUMNS).filter(F.col("ticket_id").isNotNull()).distinct()
+    stamps = F.collect_set("source_load_timestamp").over(Window.partitionBy("ticket_id"))
+    latest = current_ops.latest_by_key(
+        versions.withColumn("load_stamps", stamps), "ticket_id", [*STAGED_TICKET_COLUMNS, "load_stamps"], False
+    )
+    return latest.withColumns({
+        "is_resolved": F.col("resolution_days").isNotNull(), "version_count": F.size("load_stamps").cast("long")
+    }).select(*STORED_TICKET_COLUMNS)
 
 
 def overlay(tickets: DataFrame, changed: DataFrame) -> DataFrame:
@@ -151,7 +172,7 @@ def overlay(tickets: DataFrame, changed: DataFrame) -> DataFrame:
 
     Only the changed rows need a shuffle; the others are filtered by their ids.
     """
-    last = current_ops.latest_by_key(changed, "ticket_id", CURRENT_TICKET_COLUMNS, False, order=("version_count",))
+    last = current_ops.latest_by_key(changed, "ticket_id", STORED_TICKET_COLUMNS, False, order=("version_count",))
     return tickets.join(changed.select("ticket_id"), "ticket_id", "left_anti").unionByName(last)
 
 
@@ -191,10 +212,14 @@ class StateStore:
     def read(self, spark: SparkSession, version: int, name: str) -> DataFrame:
         return spark.read.parquet(self._path(version, name))
 
-    def current_tickets(self, spark: SparkSession, version: int, only: DataFrame | None = None) -> DataFrame:
-        """The current tickets at ``version``; with ``only``, a table of ticket ids, no others."""
+    def current_tickets(self, spark: SparkSession, version: int) -> DataFrame:
+        """The current tickets at ``version``."""
+        return self.stored_tickets(spark, version).select(*CURRENT_TICKET_COLUMNS)
+
+    def stored_tickets(self, spark: SparkSession, version: int, only: DataFrame | None = None) -> DataFrame:
+        """The current tickets with their load stamps; with ``only``, a table of ticket ids, no others."""
         copy = version - version % COMPACT_EVERY
-        tickets = self.read(spark, copy, "current_tickets").select(*CURRENT_TICKET_COLUMNS)
+        tickets = self.read(spark, copy, "current_tickets").select(*STORED_TICKET_COLUMNS)
         changes = [self._path(v, "changes") for v in range(copy + 1, version + 1)]
         changed = spark.read.parquet(*changes).select("ticket_id", "_cur.*") if changes else None
         if only is not None:
@@ -212,53 +237,44 @@ def initial_build(store: StateStore, raw_tickets: DataFrame, raw_agents: DataFra
     stg_t = staging.stage_tickets(raw_tickets)
     stg_a = staging.stage_agents(raw_agents)
     rejects = staging.staging_rejects(raw_tickets, raw_agents)
-    cur_t = store.write(version, "current_tickets", current_ops.current_tickets(stg_t))
+    cur_t = store.write(version, "current_tickets", stored_tickets(stg_t))
     store.write(version, "current_agents", current_ops.current_agents(stg_a))
     signed = cur_t.withColumn("_sign", F.lit(1))
     for name, df in contributions(signed).items():
         store.write(version, name, merge_state(None, df, name))
-    spark = raw_tickets.sparkSession
-    counts = _row_count_delta(spark, {"stg_tickets": stg_t, "stg_agents": stg_a, "staging_rejects": rejects})
+    counts = _rows_by_day({"stg_tickets": stg_t, "stg_agents": stg_a, "staging_rejects": rejects})
     store.write(version, "row_counts", merge_state(None, counts, "row_counts"))
 
 
-def apply_ticket_versions(
-    store: StateStore, version: int, prev_version: int, stg_tickets: DataFrame, seen_before_possible: bool = False
-) -> None:
+def apply_ticket_versions(store: StateStore, version: int, prev_version: int, stg_tickets: DataFrame) -> None:
     """Apply staged ticket rows on top of ``prev_version`` as ``version``.
 
-    The rows' (id, stamp) versions must not have been applied before, unless
-    ``seen_before_possible``; then a version whose stamp equals the current
-    row's stamp is taken as a copy of it. A version older than the current row
-    only raises ``version_count``; a newer one replaces the row and moves its
-    contributions between groups.
+    Versions (ticket id and load stamp) that have been applied before change nothing.
+    A new version older than the current row only raises ``version_count``; a newer
+    one replaces the row and moves its contributions between groups.
     """
     spark = stg_tickets.sparkSession
-    # Newest version per ticket within the batch, and its number of new stamps.
-    batch = current_ops.current_tickets(stg_tickets)
-    old = store.current_tickets(spark, prev_version, only=stg_tickets.select("ticket_id"))
-    fields = [c for c in CURRENT_TICKET_COLUMNS if c != "ticket_id"]
+    old = store.stored_tickets(spark, prev_version, only=stg_tickets.select("ticket_id"))
+    fields = [c for c in STORED_TICKET_COLUMNS if c != "ticket_id"]
     o = old.select("ticket_id", F.struct(*fields).alias("_old"))
-    b = batch.select("ticket_id", F.struct(*fields).alias("_new"))
-    joined = b.join(o, "ticket_id", "left")
-    old_stamp = F.col("_old.source_load_timestamp")
-    new_stamp = F.col("_new.source_load_timestamp")
-    newer = F.col("_old").isNull() | (new_stamp > old_stamp)
-    added = F.col("_new.version_count")
-    if seen_before_possible:
-        added = added - F.when(old_stamp.isNotNull() & (new_stamp == old_stamp), 1).otherwise(0)
-    kept = F.when(newer, F.col("_new")).otherwise(F.col("_old"))
-    merged = joined.select(
+    b = stored_tickets(stg_tickets).select("ticket_id", F.struct(*fields).alias("_new"))
+    newer = F.col("_old").isNull() | (F.col("_new.source_load_timestamp") > F.col("_old.source_load_timestamp"))
+    known = F.coalesce("_old.load_stamps", F.array().cast("array<timestamp_ntz>"))
+    joined = b.join(o, "ticket_id", "left").select(
+        "*", newer.alias("_replaced"), F.array_union(known, "_new.load_stamps").alias("_stamps")
+    )
+    kept = F.when(F.col("_replaced"), F.col("_new")).otherwise(F.col("_old"))
+    merged = joined.filter(F.col("_replaced") | (F.size("_stamps") > F.size("_old.load_stamps"))).select(
         "ticket_id",
         "_old",
-        kept.withField("version_count", F.coalesce(F.col("_old.version_count"), F.lit(0)) + added).alias("_cur"),
-        newer.alias("_replaced"),
+        kept.withField("version_count", F.size("_stamps").cast("long")).withField("load_stamps", F.col("_stamps")).alias("_cur"),
+        "_replaced",
     )
     changes = store.write(version, "changes", merged)
 
     if version % COMPACT_EVERY == 0:
         changed = changes.select("ticket_id", "_cur.*")
-        store.write(version, "current_tickets", overlay(store.current_tickets(spark, prev_version), changed))
+        store.write(version, "current_tickets", overlay(store.stored_tickets(spark, prev_version), changed))
 
     replaced = changes.filter(F.col("_replaced"))
     minus = replaced.filter(F.col("_old").isNotNull()).select(
@@ -277,15 +293,12 @@ def apply_agent_rows(store: StateStore, version: int, prev_version: int, stg_age
     store.write(version, "current_agents", current_ops.latest_by_key(agents, "agent_id", STAGED_AGENT_COLUMNS, False))
 
 
-def apply_row_counts(store: StateStore, version: int, prev_version: int, counts: dict[str, DataFrame]) -> None:
-    spark = next(iter(counts.values())).sparkSession
-    delta = _row_count_delta(spark, counts)
-    store.write(version, "row_counts", merge_state(store.read(spark, prev_version, "row_counts"), delta, "row_counts"))
-
-
-def apply_batch(store: StateStore, version: int, raw_tickets: DataFrame, raw_agents: DataFrame) -> None:
+def apply_batch(
+    store: StateStore, version: int, raw_tickets: DataFrame, raw_agents: DataFrame, again: list[dt.date] = ()
+) -> None:
     """Apply one batch of raw rows on top of version ``version - 1`` as version ``version``.
 
+    ``again`` names load days of which the batch has all rows, the applied ones included.
     The batch is staged once and stored with the version, so every later step
     reads the staged rows instead of re-scanning and re-staging the raw source.
     """
@@ -294,7 +307,9 @@ def apply_batch(store: StateStore, version: int, raw_tickets: DataFrame, raw_age
     rejects = store.write(version, "batch_rejects", staging.staging_rejects(raw_tickets, raw_agents))
     apply_ticket_versions(store, version, version - 1, stg_t)
     apply_agent_rows(store, version, version - 1, stg_a)
-    apply_row_counts(store, version, version - 1, {"stg_tickets": stg_t, "stg_agents": stg_a, "staging_rejects": rejects})
+    counted = store.read(raw_tickets.sparkSession, version - 1, "row_counts").filter(~F.col("load_day").isin(list(again)))
+    counts = _rows_by_day({"stg_tickets": stg_t, "stg_agents": stg_a, "staging_rejects": rejects})
+    store.write(version, "row_counts", merge_state(counted, counts, "row_counts"))
 
 
 def models_at(store: StateStore, spark: SparkSession, version: int) -> dict[str, DataFrame]:
@@ -311,7 +326,8 @@ def row_counts_at(store: StateStore, spark: SparkSession, version: int) -> DataF
     from ticketlens.plans.models import MODEL_NAMES
 
     models = models_at(store, spark, version)
-    staged = {r["model"]: r["n"] for r in store.read(spark, version, "row_counts").collect()}
+    by_model = store.read(spark, version, "row_counts").groupBy("model").agg(F.sum("n").alias("n"))
+    staged = {r["model"]: r["n"] for r in by_model.collect()}
     rows = [(m, staged.get(m, 0) if m in ("stg_tickets", "stg_agents", "staging_rejects") else models[m].count()) for m in MODEL_NAMES]
     return spark.createDataFrame(rows, "model string, row_count bigint")
 
@@ -327,6 +343,26 @@ def batch_bounds(first: dt.datetime, last: dt.datetime, days: int) -> list[tuple
     return out
 
 
+def reopened_days(store: StateStore, version: int, raw_tickets: DataFrame, raw_agents: DataFrame, done: dt.datetime) -> list[dt.date]:
+    """Load days up to ``done`` that hold more source rows than have been applied: late files with old stamps."""
+    stamps = raw_tickets.select("_fivetran_synced").unionByName(raw_agents.select("_fivetran_synced"))
+    landed = stamps.filter(F.col("_fivetran_synced") <= F.lit(done)).groupBy(
+        F.to_date("_fivetran_synced").alias("load_day")
+    ).agg(F.count(F.lit(1)).alias("landed"))
+    applied = store.read(stamps.sparkSession, version, "row_counts").groupBy("load_day").agg(F.sum("n").alias("applied"))
+    more = F.col("landed") > F.coalesce("applied", F.lit(0))
+    return [r.load_day for r in landed.join(applied, "load_day", "left").filter(more).collect()]  # bounded by the calendar
+
+
+def loaded_on(days: list[dt.date]) -> Column:
+    """Whether a raw row was loaded on one of ``days``; the scan skips what lies outside their range."""
+    if not days:
+        return F.lit(False)
+    stamp, after = F.col("_fivetran_synced"), max(days) + dt.timedelta(days=1)
+    in_range = (stamp >= F.lit(min(days)).cast("timestamp_ntz")) & (stamp < F.lit(after).cast("timestamp_ntz"))
+    return in_range & F.to_date(stamp).isin(days)
+
+
 def incremental_refresh(
     raw_tickets: DataFrame,
     raw_agents: DataFrame,
@@ -337,13 +373,16 @@ def incremental_refresh(
 ) -> DataFrame:
     """Build from rows loaded up to ``watermark``, then apply later rows batch by batch.
 
-    Resumes after the last committed batch. ``stop_after`` stops after that
-    many batches of this call (to exercise a restart). Returns (model, row_count).
+    Resumes after the last committed batch, first with rows that have landed since
+    then with older stamps. The sources must keep the rows of earlier loads.
+    ``stop_after`` stops after that many batches of this call (to exercise a restart).
+    Returns (model, row_count).
     """
     spark = raw_tickets.sparkSession
     stamp = F.col("_fivetran_synced")
     last = store.last_committed(spark)
-    if last is None:
+    resumed = last is not None
+    if not resumed:
         initial_build(store, raw_tickets.filter(stamp <= F.lit(watermark)), raw_agents.filter(stamp <= F.lit(watermark)))
         store.commit(spark, 0, {"watermark": watermark.isoformat()})
         last = (0, {"watermark": watermark.isoformat()})
@@ -354,13 +393,11 @@ def incremental_refresh(
     newest = raw_tickets.agg(F.max(stamp)).collect()[0][0]
     newest_agent = raw_agents.agg(F.max(stamp)).collect()[0][0]
     newest = max([x for x in (newest, newest_agent) if x is not None], default=done)
-    applied = 0
-    for lo, hi in batch_bounds(done, newest, batch_days):
-        if stop_after is not None and applied >= stop_after:
-            break
-        in_batch = (stamp > F.lit(lo)) & (stamp <= F.lit(hi))
+    late = reopened_days(store, version, raw_tickets, raw_agents, done) if resumed else []
+    batches = [((stamp <= F.lit(done)) & loaded_on(late), done, late)] if late else []
+    batches += [((stamp > F.lit(lo)) & (stamp <= F.lit(hi)), hi, []) for lo, hi in batch_bounds(done, newest, batch_days)]
+    for in_batch, reached, again in batches[:stop_after]:
         version += 1
-        apply_batch(store, version, raw_tickets.filter(in_batch), raw_agents.filter(in_batch))
-        store.commit(spark, version, {"watermark": hi.isoformat()})
-        applied += 1
+        apply_batch(store, version, raw_tickets.filter(in_batch), raw_agents.filter(in_batch), again)
+        store.commit(spark, version, {"watermark": reached.isoformat()})
     return row_counts_at(store, spark, version)

@@ -2,17 +2,12 @@
 
 Raw sync rows are read as file streams. Each micro-batch is staged with the
 batch rules; refused rows go to a Parquet quarantine through Spark's
-exactly-once file sink. Accepted ticket versions pass a stateful
-``dropDuplicates`` on (ticket id, load stamp), so a replayed or repeated row is
-never applied twice, and ``foreachBatch`` applies them to versioned state:
+exactly-once file sink. ``foreachBatch`` applies accepted rows to versioned state:
 micro-batch ``b`` turns the last committed version into version ``b + 1`` and
 then records a commit. A restarted query replays an uncommitted micro-batch
-with the same rows and the state store rolled back, so rewriting that version
-gives the same tables: nothing is lost or applied twice.
-
-The dedupe state holds one key per distinct ticket version; on a cluster use
-the RocksDB state store provider so it lives on local disk, checkpointed to
-the shared checkpoint folder.
+with the same rows, so rewriting that version gives the same tables: nothing is
+lost or applied twice. A row that a later file repeats changes nothing, since every
+stored ticket knows the load stamps of its versions. The query itself keeps no state.
 """
 
 from __future__ import annotations
@@ -96,13 +91,11 @@ def start_ticket_stream(
     store = layout.tickets_state
     _ensure_initial(store, spark, *_empty_raw(spark))
     versions = staging.stage_tickets(raw_stream).filter(F.col("ticket_id").isNotNull())
-    versions = versions.dropDuplicates(["ticket_id", "source_load_timestamp"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         prev = min(store.last_committed(batch.sparkSession)[0], version - 1)
-        # The micro-batch is written once and read back, so the stateful plan
-        # above it is never re-executed and the lineage is cut here.
+        # The micro-batch is written once and read back, so its files are staged only once.
         rows = store.write(version, "batch_rows", batch)
         incremental.apply_ticket_versions(store, version, prev, rows)
         store.commit(batch.sparkSession, version, {"batch": batch_id})
