@@ -102,3 +102,15 @@ def test_spans_of_a_long_text(monkeypatch):
 
 def test_empty_table(spark, files):
     assert token_alignment.align(spark.createDataFrame([], SCHEMA), *files).count() == 0
+
+
+def test_a_row_group_holds_few_parts(spark, files, monkeypatch):
+    """A task's memory does not grow with the number of parts that it writes and reads."""
+    import pyarrow.parquet as pq
+
+    monkeypatch.setattr(token_alignment, "PART_SPANS", 1)
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(25)], "doc_id long, text string").coalesce(1)
+    (file,) = token_alignment.aligned_parts(docs, *files).inputFiles()
+    stored = pq.ParquetFile(file.removeprefix("file://")).metadata
+    groups = [stored.row_group(i).num_rows for i in range(stored.num_row_groups)]
+    assert sum(groups) == 25 and max(groups) <= token_alignment.PARTS_AT_ONCE

@@ -16,11 +16,16 @@ def shared_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new shared folder once and read it back, so that lost executors recompute nothing before it."""
+def written(df: DataFrame, purpose: str, rows_at_once: int | None = None) -> DataFrame:
+    """Write ``df`` to a new shared folder once and read it back, so that lost executors recompute nothing before it.
+
+    Writing and reading hold a row group in memory. Where rows are megabytes long,
+    ``rows_at_once`` limits how many are in one.
+    """
     spark = df.sparkSession
     folder = shared_folder(spark, purpose)
-    df.write.parquet(folder)
+    options = {"parquet.block.row.count.limit": rows_at_once} if rows_at_once else {}
+    df.write.options(**options).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

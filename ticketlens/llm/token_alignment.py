@@ -29,6 +29,8 @@ from ticketlens.llm.tables import written
 
 #: Spans in a part of the corpus, which ends with the document that reaches them.
 PART_SPANS = 400_000
+#: Parts that a task writes or reads at once; each takes some megabytes.
+PARTS_AT_ONCE = 4
 #: Characters of a text that are cut into spans at once.
 SLICE_CHARS = 4_000_000
 #: Spans that are encoded as one string.
@@ -238,7 +240,7 @@ def aligned_parts(docs: DataFrame, vocabulary: str, model: bytes, hashed: bool =
 
     of = {longs: "array<bigint>", blob: "binary", pa.int64(): "bigint", pa.list_(pa.string()): "array<string>"}
     kind = ", ".join(f"{f.name} {of[f.type]}" for f in schema)
-    return written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, kind), "aligned-parts")
+    return written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, kind), "aligned-parts", PARTS_AT_ONCE)
 
 
 def pair_counts(parts: DataFrame) -> DataFrame:
