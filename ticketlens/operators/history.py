@@ -15,14 +15,13 @@ SLA_TARGET_DAYS = 3
 def ticket_history(stg_tickets: DataFrame) -> DataFrame:
     """One row per ticket and load stamp; a version ends when the next one by stamp begins."""
     stamp = F.col("source_load_timestamp")
-    versions = (
-        stg_tickets.select(*STAGED_TICKET_COLUMNS).filter("ticket_id IS NOT NULL")
-        .dropDuplicates(["ticket_id", "source_load_timestamp"])
-    )
+    versions = stg_tickets.select(*STAGED_TICKET_COLUMNS).filter("ticket_id IS NOT NULL")
     following = F.lead(stamp).over(Window.partitionBy("ticket_id").orderBy(stamp))
     fields = [c for c in STAGED_TICKET_COLUMNS if c != "source_load_timestamp"]
-    return versions.select(*fields, stamp.alias("valid_from"), following.alias("valid_to")).withColumn(
-        "is_current", F.col("valid_to").isNull()
+    # Of copies, which share a stamp, only the last one is followed by another stamp or by none.
+    return (
+        versions.select(*fields, stamp.alias("valid_from"), following.alias("valid_to"))
+        .filter("valid_to IS NULL OR valid_to > valid_from").withColumn("is_current", F.col("valid_to").isNull())
     )
 
 
