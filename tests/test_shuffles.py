@@ -6,6 +6,7 @@ import pytest
 
 from tests.fixtures import GOLDEN_AGENTS, agents_df, tickets_df
 from ticketlens.operators import current, history
+from ticketlens.plans import incremental
 from ticketlens.plans.models import Models
 
 TICKETS = [
@@ -24,7 +25,7 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("merge", [current.current_tickets, history.ticket_history])
+@pytest.mark.parametrize("merge", [current.current_tickets, history.ticket_history, incremental.stored_tickets])
 def test_versions_are_merged_with_one_shuffle(models, merge):
     merged = merge(models.stg_tickets)
     assert plan(merged).count("Exchange hashpartitioning") == 1

@@ -157,7 +157,7 @@ def _rows_by_day(models: dict[str, DataFrame]) -> DataFrame:
 
 def stored_tickets(stg_tickets: DataFrame) -> DataFrame:
     """The current row of each staged ticket with the load stamps of all its versions."""
-    versions = stg_tickets.select(*STAGED_TICKET_COLUMNS).filter(F.col("ticket_id").isNotNull()).distinct()
+    versions = stg_tickets.select(*STAGED_TICKET_COLUMNS).filter(F.col("ticket_id").isNotNull())
     stamps = F.collect_set("source_load_timestamp").over(Window.partitionBy("ticket_id"))
     latest = current_ops.latest_by_key(
         versions.withColumn("load_stamps", stamps), "ticket_id", [*STAGED_TICKET_COLUMNS, "load_stamps"], False
