@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.fixtures import GOLDEN_AGENTS, agents_df, tickets_df
-from ticketlens.operators import current, history
+from ticketlens.operators import current, history, outcomes
 from ticketlens.plans import incremental
 from ticketlens.plans.models import Models
 
@@ -36,3 +36,7 @@ def test_unused_columns_of_current_tickets_are_not_shuffled(models):
     found = plan(models.current_tickets.select("ticket_id", "agent_id"))
     assert "dense_rank" not in found and not re.search("HashAggregate.*request_category", found)
     assert found.count("Exchange hashpartitioning") == 1
+
+
+def test_repeat_requests_look_up_no_days(models):
+    assert "Join" not in plan(outcomes.repeat_requests(models.current_tickets))

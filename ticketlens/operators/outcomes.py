@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.calendar import closure_date, month_start
@@ -17,22 +17,30 @@ DEFAULT_CURVE_AS_OF = dt.date(2025, 1, 3)
 def repeat_requests(current: DataFrame) -> DataFrame:
     """Resolved tickets by closure month and category, and those whose employee asked for the same within a week.
 
-    Openings are counted by employee, category and day, and every closure looks up
-    the seven days after it: tickets of a busy employee are never paired.
+    Openings and closures are counted by employee, category and day, and a window over
+    these days adds up the openings of the week after each: tickets of a busy employee
+    are never paired.
     """
     who = ["employee_id", "request_category"]
     known = current.filter("employee_id IS NOT NULL AND request_category IS NOT NULL AND ticket_date IS NOT NULL")
-    opened = known.groupBy(*who, F.col("ticket_date").alias("day")).agg(F.count("*").alias("opened"))
     # A ticket with negative days may itself open in the week after its closure.
-    itself = F.col("resolution_days").between(-REPEAT_DAYS, -1).cast("int")
-    closed = known.filter("resolution_days IS NOT NULL").groupBy(
-        *who, closure_date(F.col("ticket_date"), F.col("resolution_days")).alias("closed_on"), itself.alias("itself")
-    ).agg(F.count("*").alias("closed"))
-    days = F.explode(F.sequence(F.date_add("closed_on", 1), F.date_add("closed_on", REPEAT_DAYS))).alias("day")
-    followed = (
-        closed.select("*", days).join(opened, [*who, "day"], "left")
-        .groupBy(*who, "closed_on", "itself", "closed").agg(F.coalesce(F.sum("opened"), F.lit(0)).alias("opened"))
+    itself = F.coalesce(F.col("resolution_days").between(-REPEAT_DAYS, -1), F.lit(False)).cast("int")
+    closed_on = closure_date(F.col("ticket_date"), F.col("resolution_days"))
+
+    def event(day: Column, itself: Column, opened: int, closed: int) -> Column:
+        return F.struct(
+            day.alias("day"), itself.alias("itself"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed")
+        )
+
+    events = F.array(event(F.col("ticket_date"), F.lit(0), 1, 0), event(closed_on, itself, 0, 1))
+    per_day = known.select(*who, F.inline(events)).filter("day IS NOT NULL").groupBy(*who, "day", "itself").agg(
+        F.sum("opened").alias("opened"), F.sum("closed").alias("closed")
     )
+    week_after = Window.partitionBy(*who).orderBy(F.unix_date("day")).rangeBetween(1, REPEAT_DAYS)
+    followed = per_day.select(
+        "request_category", F.col("day").alias("closed_on"), "itself", "closed",
+        F.coalesce(F.sum("opened").over(week_after), F.lit(0)).alias("opened"),
+    ).filter("closed > 0")
     return (
         followed.groupBy(month_start(F.col("closed_on")).alias("closure_month"), "request_category")
         .agg(
