@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.fixtures import GOLDEN_AGENTS, agents_df, tickets_df
-from ticketlens.operators import current, history, outcomes
+from ticketlens.operators import current, history, outcomes, profiling
 from ticketlens.plans import incremental
 from ticketlens.plans.models import Models
 
@@ -40,3 +40,10 @@ def test_unused_columns_of_current_tickets_are_not_shuffled(models):
 
 def test_repeat_requests_look_up_no_days(models):
     assert "Join" not in plan(outcomes.repeat_requests(models.current_tickets))
+
+
+def test_replayed_rows_are_found_without_grouping_by_every_column(spark):
+    raw = tickets_df(spark, TICKETS)
+    summary = profiling.sync_batch_summary(raw)
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*request_category", plan(summary))
+    assert [r.repeat_rows for r in summary.collect()] == [1]

@@ -74,7 +74,10 @@ def sync_batch_summary(raw_tickets: DataFrame) -> DataFrame:
     landed = raw_tickets.groupBy("_fivetran_synced").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(ticket.isNull()).alias("null_id_rows")
     )
-    distinct_rows = raw_tickets.distinct().groupBy("_fivetran_synced").agg(
+    # Rows of one ticket and stamp are told apart by a hash, which also sees where the NULLs are.
+    content = F.xxhash64(*raw_tickets.columns, *[F.col(c).isNull() for c in raw_tickets.columns])
+    versions = raw_tickets.select("_fivetran_synced", "id_ticket", content.alias("_content")).distinct()
+    distinct_rows = versions.groupBy("_fivetran_synced").agg(
         F.count(F.lit(1)).alias("_distinct_rows")
     )
     ids = (
