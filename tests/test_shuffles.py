@@ -1,11 +1,12 @@
 """How often, and how wide, ticket rows are shuffled. All rows are made up."""
 
+import datetime as dt
 import re
 
 import pytest
 
 from tests.fixtures import GOLDEN_AGENTS, agents_df, tickets_df
-from ticketlens.operators import current, history, outcomes, profiling
+from ticketlens.operators import current, history, marts, outcomes, profiling
 from ticketlens.plans import incremental
 from ticketlens.plans.models import Models
 
@@ -47,3 +48,10 @@ def test_replayed_rows_are_found_without_grouping_by_every_column(spark):
     summary = profiling.sync_batch_summary(raw)
     assert not re.search(r"HashAggregate\(keys=\[[^\]]*request_category", plan(summary))
     assert [r.repeat_rows for r in summary.collect()] == [1]
+
+
+def test_weeks_of_agents_are_made_in_several_tasks(spark, models):
+    spine = spark.createDataFrame([(dt.date(2016, 1, 4),), (dt.date(2016, 3, 7),)], "week_start date")
+    grid = marts.agent_week_grid(models.current_agents.coalesce(1), spine)
+    assert grid.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert grid.count() == 3 * 10
