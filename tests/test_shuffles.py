@@ -55,3 +55,16 @@ def test_weeks_of_agents_are_made_in_several_tasks(spark, models):
     grid = marts.agent_week_grid(models.current_agents.coalesce(1), spine)
     assert grid.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert grid.count() == 3 * 10
+
+
+def test_versions_with_their_stamps_are_sorted_once(models):
+    assert plan(incremental.stored_tickets(models.stg_tickets)).count("Sort [") == 1
+
+
+def test_tickets_of_a_first_batch_are_read_back_without_a_shuffle(spark, models, tmp_path):
+    store = incremental.StateStore(str(tmp_path))
+    incremental.initial_build(store, models.raw_tickets.limit(0), models.raw_agents.limit(0))
+    incremental.apply_ticket_versions(store, 1, 0, models.stg_tickets)
+    now = store.current_tickets(spark, 1)
+    assert "Exchange" not in plan(now)
+    assert sorted((r.ticket_id, r.version_count) for r in now.collect()) == [("A", 1), ("B", 1)]

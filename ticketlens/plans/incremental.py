@@ -158,7 +158,10 @@ def _rows_by_day(models: dict[str, DataFrame]) -> DataFrame:
 def stored_tickets(stg_tickets: DataFrame) -> DataFrame:
     """The current row of each staged ticket with the load stamps of all its versions."""
     versions = stg_tickets.select(*STAGED_TICKET_COLUMNS).filter(F.col("ticket_id").isNotNull())
-    stamps = F.collect_set("source_load_timestamp").over(Window.partitionBy("ticket_id"))
+    # In the order in which the newest row is found, so that rows are sorted once.
+    newest_first = Window.partitionBy("ticket_id").orderBy(F.desc("source_load_timestamp"))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stamps = F.collect_set("source_load_timestamp").over(whole)
     latest = current_ops.latest_by_key(
         versions.withColumn("load_stamps", stamps), "ticket_id", [*STAGED_TICKET_COLUMNS, "load_stamps"], False
     )
@@ -167,13 +170,16 @@ def stored_tickets(stg_tickets: DataFrame) -> DataFrame:
     }).select(*STORED_TICKET_COLUMNS)
 
 
-def overlay(tickets: DataFrame, changed: DataFrame) -> DataFrame:
-    """``tickets`` with each changed ticket in its last state, the one that counts the most versions.
+def last_states(changed: DataFrame, batches: int) -> DataFrame:
+    """Each changed ticket in its last state, the one that counts the most versions. One batch changes a ticket once."""
+    if batches == 1:
+        return changed.select(*STORED_TICKET_COLUMNS)
+    return current_ops.latest_by_key(changed, "ticket_id", STORED_TICKET_COLUMNS, False, order=("version_count",))
 
-    Only the changed rows need a shuffle; the others are filtered by their ids.
-    """
-    last = current_ops.latest_by_key(changed, "ticket_id", STORED_TICKET_COLUMNS, False, order=("version_count",))
-    return tickets.join(changed.select("ticket_id"), "ticket_id", "left_anti").unionByName(last)
+
+def overlay(tickets: DataFrame, changed: DataFrame, batches: int) -> DataFrame:
+    """``tickets`` with each ticket that ``batches`` have changed in its last state; the others are filtered by their ids."""
+    return tickets.join(changed.select("ticket_id"), "ticket_id", "left_anti").unionByName(last_states(changed, batches))
 
 
 @dataclass
@@ -221,11 +227,14 @@ class StateStore:
         copy = version - version % COMPACT_EVERY
         tickets = self.read(spark, copy, "current_tickets").select(*STORED_TICKET_COLUMNS)
         changes = [self._path(v, "changes") for v in range(copy + 1, version + 1)]
-        changed = spark.read.parquet(*changes).select("ticket_id", "_cur.*") if changes else None
+        begun_empty = tickets.isEmpty()  # then all tickets are among the changes
+        if not changes:
+            return tickets if only is None or begun_empty else tickets.join(only, "ticket_id", "left_semi")
+        changed = spark.read.parquet(*changes).select("ticket_id", "_cur.*")
         if only is not None:
             tickets = tickets.join(only, "ticket_id", "left_semi")
-            changed = changed.join(only, "ticket_id", "left_semi") if changes else None
-        return overlay(tickets, changed) if changes else tickets
+            changed = changed.join(only, "ticket_id", "left_semi")
+        return last_states(changed, len(changes)) if begun_empty else overlay(tickets, changed, len(changes))
 
     def read_all(self, spark: SparkSession, version: int) -> dict[str, DataFrame]:
         state = {name: self.read(spark, version, name) for name in ["current_agents", *STATE_TABLES]}
@@ -274,7 +283,7 @@ def apply_ticket_versions(store: StateStore, version: int, prev_version: int, st
 
     if version % COMPACT_EVERY == 0:
         changed = changes.select("ticket_id", "_cur.*")
-        store.write(version, "current_tickets", overlay(store.stored_tickets(spark, prev_version), changed))
+        store.write(version, "current_tickets", overlay(store.stored_tickets(spark, prev_version), changed, 1))
 
     replaced = changes.filter(F.col("_replaced"))
     minus = replaced.filter(F.col("_old").isNotNull()).select(

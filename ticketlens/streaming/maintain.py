@@ -95,8 +95,9 @@ def start_ticket_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         prev = min(store.last_committed(batch.sparkSession)[0], version - 1)
-        # The micro-batch is written once and read back, so its files are staged only once.
-        rows = store.write(version, "batch_rows", batch)
+        # The micro-batch is read twice where earlier tickets are looked up, so it is staged once and
+        # written for that. Version 0 has no tickets.
+        rows = store.write(version, "batch_rows", batch) if prev else batch
         incremental.apply_ticket_versions(store, version, prev, rows)
         store.commit(batch.sparkSession, version, {"batch": batch_id})
         if after_batch:
